@@ -143,11 +143,13 @@ def assemble_fct_invoices(invoices: DataFrame, rollup: DataFrame, recs: DataFram
 
 
 def fct_invoices(raw_invoices: DataFrame, raw_events: DataFrame,
-                 raw_reconciliations: DataFrame) -> DataFrame:
+                 raw_reconciliations: DataFrame, staged_events: DataFrame | None = None) -> DataFrame:
     """Invoice fact: one row per raw invoice with payment flags, card count, first issue
     and capture, summed capture fees, days to cash, the reconciliation rollup and the
-    outcome (chargebacked, captured, in_flight, no_payment_attempt; first match wins)."""
-    rollup = invoice_event_rollup(stg_payment_events(raw_events))
+    outcome (chargebacked, captured, in_flight, no_payment_attempt; first match wins).
+    `staged_events` may pass events already staged (shared with the card fact)."""
+    events = stg_payment_events(raw_events) if staged_events is None else staged_events
+    rollup = invoice_event_rollup(events)
     recs = invoice_reconciliation_rollup(stg_reconciliations(raw_reconciliations))
     return assemble_fct_invoices(stg_invoices(raw_invoices), rollup, recs)
 
@@ -234,7 +236,8 @@ def lifecycle_from_milestones(milestones: DataFrame) -> DataFrame:
     )
 
 
-def fct_payment_lifecycle(raw_events: DataFrame) -> DataFrame:
+def fct_payment_lifecycle(raw_events: DataFrame, staged_events: DataFrame | None = None) -> DataFrame:
     """Card fact: one row per virtual card with milestone times, amount, fee, reasons,
     durations in fractional hours, final status, first-time success and orphan flags."""
-    return lifecycle_from_milestones(card_milestones(stg_payment_events(raw_events)))
+    events = stg_payment_events(raw_events) if staged_events is None else staged_events
+    return lifecycle_from_milestones(card_milestones(events))
