@@ -69,6 +69,27 @@ def _offset_window():
     return Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def middle_values(positioned: DataFrame, group_cols: Sequence[str], value: str, position: str,
+                  lo_name: str = "lower_middle", hi_name: str = "upper_middle") -> DataFrame:
+    """Per group, the lower and upper middle of the non-null values of `value`, given rows
+    numbered by `with_global_position` in the order (groups, value ascending, nulls last).
+    A group's non-null values then hold the positions start .. start + n - 1."""
+    groups = list(group_cols)
+    stats = (
+        positioned.groupBy(*groups)
+        .agg(F.min(position).alias("__start"), F.count(value).alias("__n"))
+        .filter(F.col("__n") > 0)
+    )
+    targets = stats.select(
+        F.explode(F.array_distinct(F.array(
+            F.col("__start") + F.floor((F.col("__n") - 1) / 2).cast("long"),
+            F.col("__start") + F.floor(F.col("__n") / 2).cast("long"),
+        ))).alias(position)
+    )
+    picked = positioned.join(targets, position)
+    return picked.groupBy(*groups).agg(F.min(value).alias(lo_name), F.max(value).alias(hi_name))
+
+
 def group_middle_values(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -77,25 +98,8 @@ def group_middle_values(
     hi_name: str = "upper_middle",
 ) -> DataFrame:
     """Per group (null keys form groups), the lower and upper middle of the non-null
-    values of `value` in ascending order, and their count `n`.  Groups with no non-null
-    value have no row."""
+    values of `value` in ascending order.  Groups with no non-null value have no row."""
     groups = list(group_cols)
     vals = df.select(*groups, value).filter(F.col(value).isNotNull())
     positioned = with_global_position(vals, [*groups, value], "__pos")
-    stats = positioned.groupBy(*groups).agg(
-        F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("n")
-    )
-    targets = stats.select(
-        *groups,
-        "n",
-        F.explode(
-            F.array(
-                F.col("__start") + F.floor((F.col("n") - 1) / 2).cast("long"),
-                F.col("__start") + F.floor(F.col("n") / 2).cast("long"),
-            )
-        ).alias("__pos"),
-    ).dropDuplicates(["__pos"])
-    picked = positioned.join(targets.select("__pos", "n"), "__pos")
-    return picked.groupBy(*groups).agg(
-        F.min(value).alias(lo_name), F.max(value).alias(hi_name), F.first("n").alias("n")
-    )
+    return middle_values(positioned, groups, value, "__pos", lo_name, hi_name)

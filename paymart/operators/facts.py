@@ -38,45 +38,60 @@ def _on(event_type: str, value: str) -> Column:
     return F.when(F.col("event_type") == F.lit(event_type), F.col(value))
 
 
-# ---------------------------------------------------------------- invoice rollup
+# ---------------------------------------------------------------- card-invoice pairs
+#
+# Both facts start from one aggregation of staged events by (card, invoice): it carries
+# every per-card measure and the capture-fee sum.  The card fact merges pairs by card and
+# the invoice rollup merges them by invoice, so the events are shuffled once for both.
+
+def pair_aggregates() -> list[Column]:
+    """Aggregate expressions over the staged events of one (card, invoice) pair."""
+    aggs = [F.min("smb_id").alias("smb_id")]
+    aggs += [F.min(_on(t, "event_ts")).alias(c) for t, c in MILESTONE_COLUMNS.items()]
+    aggs += [
+        F.max(_on("captured", "amount")).alias("__captured_amount"),
+        F.max(_on("vc_issued", "amount")).alias("__issued_amount"),
+        F.max(_on("reissued", "amount")).alias("__reissued_amount"),
+        F.max(_on("captured", "interchange_fee")).alias("interchange_fee"),
+        F.sum(_on("captured", "interchange_fee")).alias("__fee_sum"),
+        F.max(_on("declined", "decline_reason")).alias("decline_reason"),
+        F.max(_on("chargeback", "chargeback_reason")).alias("chargeback_reason"),
+        F.count(F.lit(1)).alias("event_count"),
+    ]
+    return aggs
 
-def invoice_card_partials(events: DataFrame) -> DataFrame:
-    """Per (invoice_id, virtual_card_id): the pieces the invoice rollup combines.  Staged
-    (de-duplicated) events in, one row per pair out."""
-    return events.groupBy("invoice_id", "virtual_card_id").agg(
-        F.bool_or(_is("captured")).alias("was_captured"),
-        F.bool_or(_is("chargeback")).alias("was_chargebacked"),
-        F.bool_or(_is("expired")).alias("had_expiry"),
-        F.bool_or(_is("reissued")).alias("had_reissue"),
-        F.min(_on("vc_issued", "event_ts")).alias("first_issued_at"),
-        F.min(_on("captured", "event_ts")).alias("first_captured_at"),
-        F.sum(_on("captured", "interchange_fee")).alias("total_interchange_fee"),
-    )
+
+def card_invoice_pairs(events: DataFrame) -> DataFrame:
+    """One row per (virtual_card_id, invoice_id) of staged events with the pair's
+    aggregates; null IDs form groups like any other value."""
+    return events.groupBy("virtual_card_id", "invoice_id").agg(*pair_aggregates())
 
 
-def combine_invoice_partials(partials: DataFrame) -> DataFrame:
-    """Invoice rollup from per-(invoice, card) partials: a non-null card counts once."""
-    return partials.groupBy("invoice_id").agg(
-        F.bool_or("was_captured").alias("was_captured"),
-        F.bool_or("was_chargebacked").alias("was_chargebacked"),
-        F.bool_or("had_expiry").alias("had_expiry"),
-        F.bool_or("had_reissue").alias("had_reissue"),
+# ---------------------------------------------------------------- invoice rollup
+
+def combine_invoice_partials(pairs: DataFrame) -> DataFrame:
+    """Invoice rollup from (card, invoice) pairs: a non-null card counts once."""
+    return pairs.groupBy("invoice_id").agg(
+        F.bool_or(F.col("captured_at").isNotNull()).alias("was_captured"),
+        F.bool_or(F.col("chargeback_at").isNotNull()).alias("was_chargebacked"),
+        F.bool_or(F.col("expired_at").isNotNull()).alias("had_expiry"),
+        F.bool_or(F.col("reissued_at").isNotNull()).alias("had_reissue"),
         F.count("virtual_card_id").alias("vc_count"),
-        F.min("first_issued_at").alias("first_issued_at"),
-        F.min("first_captured_at").alias("first_captured_at"),
-        F.sum("total_interchange_fee").cast("decimal(22,4)").alias("total_interchange_fee"),
+        F.min("issued_at").alias("first_issued_at"),
+        F.min("captured_at").alias("first_captured_at"),
+        F.sum("__fee_sum").cast("decimal(22,4)").alias("total_interchange_fee"),
     )
 
 
-def invoice_event_rollup(events: DataFrame) -> DataFrame:
+def invoice_event_rollup(events: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per invoice (null IDs form one group), from staged events: whether it was ever
     captured, charged back, expired or reissued; distinct non-null cards; first issue
     (reissues ignored) and first capture; and the sum of capture fees, charged-back cards
     included (null without a fee).
 
-    Two-level aggregation: (invoice, card) first, then invoice, which counts distinct
+    Two-level aggregation: (card, invoice) first, then invoice, which counts distinct
     cards without a separate distinct-aggregation pass."""
-    return combine_invoice_partials(invoice_card_partials(events))
+    return combine_invoice_partials(card_invoice_pairs(events) if pairs is None else pairs)
 
 
 def invoice_reconciliation_rollup(recs: DataFrame) -> DataFrame:
@@ -143,13 +158,14 @@ def assemble_fct_invoices(invoices: DataFrame, rollup: DataFrame, recs: DataFram
 
 
 def fct_invoices(raw_invoices: DataFrame, raw_events: DataFrame,
-                 raw_reconciliations: DataFrame, staged_events: DataFrame | None = None) -> DataFrame:
+                 raw_reconciliations: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Invoice fact: one row per raw invoice with payment flags, card count, first issue
     and capture, summed capture fees, days to cash, the reconciliation rollup and the
     outcome (chargebacked, captured, in_flight, no_payment_attempt; first match wins).
-    `staged_events` may pass events already staged (shared with the card fact)."""
-    events = stg_payment_events(raw_events) if staged_events is None else staged_events
-    rollup = invoice_event_rollup(events)
+    `pairs` may pass the (card, invoice) aggregation already computed for the card fact."""
+    if pairs is None:
+        pairs = card_invoice_pairs(stg_payment_events(raw_events))
+    rollup = combine_invoice_partials(pairs)
     recs = invoice_reconciliation_rollup(stg_reconciliations(raw_reconciliations))
     return assemble_fct_invoices(stg_invoices(raw_invoices), rollup, recs)
 
@@ -158,18 +174,19 @@ def fct_invoices(raw_invoices: DataFrame, raw_events: DataFrame,
 
 def card_aggregates() -> list[Column]:
     """Aggregate expressions of `card_milestones`, over staged events of one card."""
-    aggs = [F.min("invoice_id").alias("invoice_id"), F.min("smb_id").alias("smb_id")]
-    aggs += [F.min(_on(t, "event_ts")).alias(c) for t, c in MILESTONE_COLUMNS.items()]
-    aggs += [
-        F.max(_on("captured", "amount")).alias("__captured_amount"),
-        F.max(_on("vc_issued", "amount")).alias("__issued_amount"),
-        F.max(_on("reissued", "amount")).alias("__reissued_amount"),
-        F.max(_on("captured", "interchange_fee")).alias("interchange_fee"),
-        F.max(_on("declined", "decline_reason")).alias("decline_reason"),
-        F.max(_on("chargeback", "chargeback_reason")).alias("chargeback_reason"),
-        F.count(F.lit(1)).alias("event_count"),
-    ]
-    return aggs
+    return [F.min("invoice_id").alias("invoice_id"), *pair_aggregates()]
+
+
+def merge_pairs_by_card(pairs: DataFrame) -> DataFrame:
+    """Card-level aggregates from (card, invoice) pairs: minima of minima, maxima of
+    maxima, sums of counts."""
+    merged = [F.min("invoice_id").alias("invoice_id"), F.min("smb_id").alias("smb_id")]
+    merged += [F.min(c).alias(c) for c in MILESTONE_COLUMNS.values()]
+    merged += [F.max(c).alias(c) for c in (
+        "__captured_amount", "__issued_amount", "__reissued_amount", "interchange_fee",
+        "decline_reason", "chargeback_reason")]
+    merged += [F.sum("event_count").alias("event_count")]
+    return pairs.groupBy("virtual_card_id").agg(*merged)
 
 
 CARD_MILESTONE_COLUMNS = (
@@ -189,11 +206,12 @@ def finish_card_aggregates(aggregated: DataFrame) -> DataFrame:
     )
 
 
-def card_milestones(events: DataFrame) -> DataFrame:
+def card_milestones(events: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """One row per card (null IDs form one group) from staged events: minimum invoice and
     account, first time of each event type, amount (largest captured, else issued, else
     reissued), largest capture fee, largest decline and chargeback reasons, event count."""
-    return finish_card_aggregates(events.groupBy("virtual_card_id").agg(*card_aggregates()))
+    pairs = card_invoice_pairs(events) if pairs is None else pairs
+    return finish_card_aggregates(merge_pairs_by_card(pairs))
 
 
 FCT_PAYMENT_LIFECYCLE_COLUMNS = CARD_MILESTONE_COLUMNS + (
@@ -236,8 +254,9 @@ def lifecycle_from_milestones(milestones: DataFrame) -> DataFrame:
     )
 
 
-def fct_payment_lifecycle(raw_events: DataFrame, staged_events: DataFrame | None = None) -> DataFrame:
+def fct_payment_lifecycle(raw_events: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Card fact: one row per virtual card with milestone times, amount, fee, reasons,
     durations in fractional hours, final status, first-time success and orphan flags."""
-    events = stg_payment_events(raw_events) if staged_events is None else staged_events
-    return lifecycle_from_milestones(card_milestones(events))
+    if pairs is None:
+        pairs = card_invoice_pairs(stg_payment_events(raw_events))
+    return lifecycle_from_milestones(finish_card_aggregates(merge_pairs_by_card(pairs)))

@@ -60,19 +60,20 @@ def build_models(spark: SparkSession, raw: RawTables, out: str,
     duplicated = violations.count()
     if duplicated:
         log.warning("dim_smb: %d accounts have more than one acquisition record", duplicated)
-    # Both facts read the same de-duplicated events: stage them once.
-    events = stg_payment_events(raw.events).persist(StorageLevel.DISK_ONLY)
+    # Both facts merge the same (card, invoice) aggregation of de-duplicated events:
+    # compute it once.  It is a cache, not a lineage cut; a lost block is recomputed.
+    pairs = facts.card_invoice_pairs(stg_payment_events(raw.events)).persist(StorageLevel.DISK_ONLY)
     try:
         fi = stored["fct_invoices"] = _store(
-            facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations, staged_events=events),
+            facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations, pairs=pairs),
             child(out, "fct_invoices"),
         )
         lc = stored["fct_payment_lifecycle"] = _store(
-            facts.fct_payment_lifecycle(raw.events, staged_events=events),
+            facts.fct_payment_lifecycle(raw.events, pairs=pairs),
             child(out, "fct_payment_lifecycle"),
         )
     finally:
-        events.unpersist()
+        pairs.unpersist()
     stored["mart_smb_cohort_retention"] = _store(
         marts.mart_smb_cohort_retention(dim, fi, as_of), child(out, "mart_smb_cohort_retention"))
     stored["mart_virtual_card_lifecycle"] = _store(

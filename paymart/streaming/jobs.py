@@ -91,13 +91,13 @@ def stream_invoice_event_rollup(stream: DataFrame, table: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Keep per-(invoice, card) partials in the state store and publish changed pairs;
     an invoice's rollup combines its pairs, so distinct cards are counted exactly."""
-    aggregated = facts.invoice_card_partials(_staged(stream))
+    aggregated = facts.card_invoice_pairs(_staged(stream))
     return run_update_stream(aggregated, table, checkpoint, available_now)
 
 
 def read_invoice_event_rollup(spark: SparkSession, table: str) -> DataFrame:
     keys = ["invoice_id", "virtual_card_id"]
-    empty = facts.invoice_card_partials(spark.createDataFrame([], EVENT_SCHEMA)).schema
+    empty = facts.card_invoice_pairs(spark.createDataFrame([], EVENT_SCHEMA)).schema
     return facts.combine_invoice_partials(latest_rows(spark, table, keys, empty))
 
 
