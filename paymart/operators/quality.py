@@ -151,7 +151,9 @@ def oversized_fee(max_ratio: Decimal = MAX_FEE_RATIO) -> Column:
 
 def dq_fee_ratio(events: DataFrame, max_ratio: Decimal = MAX_FEE_RATIO) -> DataFrame:
     """Captures whose fee exceeds max_ratio of a positive amount (exactly 10% passes)."""
-    return events.filter(F.coalesce(oversized_fee(max_ratio), F.lit(False))).select(
+    # The bare predicate (a null result drops the row) splits into conjuncts that reach
+    # the Parquet scan as pushed filters.
+    return events.filter(oversized_fee(max_ratio)).select(
         "event_id", "invoice_id", "amount", "interchange_fee"
     )
 

@@ -51,7 +51,7 @@ def stream_fee_anomalies(stream: DataFrame, sink: str, checkpoint: str,
     commit log makes the output exactly-once across restarts; the de-duplication state
     holds only offending event IDs."""
     alerts = (
-        stream.filter(F.coalesce(oversized_fee(), F.lit(False)))
+        stream.filter(oversized_fee())
         .dropDuplicates(["event_id"])
         .select("event_id", "invoice_id", "amount", "interchange_fee", fee_pct().alias("fee_pct"))
     )
