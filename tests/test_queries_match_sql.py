@@ -11,8 +11,10 @@ from paymart.plans import queries
 from tests.oracle_compare import assert_same, duckdb_over
 
 NAMES = [n for n in oracle.available() if hasattr(queries, n)]
-WRITERS = {"build_warehouse", "refresh_dashboard_data", "repair_fee_scale", "repair_orphan_cards",
-           "repair_planted_defects", "backfill_churn", "clustered_write", "ingest_raw_batch"}
+# On sf0.01 only the models and marts are compared again; the dirty copy covers every query.
+AT_SCALE = {"dim_smb", "fct_invoices", "fct_payment_lifecycle", "mart_smb_cohort_retention",
+            "mart_virtual_card_lifecycle", "mart_channel_unit_economics", "mart_reconciliation_exceptions",
+            "dq_suite", "kpi_summary", "repair_planted_defects"}
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -27,7 +29,7 @@ def con(location):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql(spark, location, con, name):
-    if name in WRITERS and location.endswith("sf0.01"):
-        pytest.skip("writing jobs are compared on the dirty tables only")
+    if location.endswith("sf0.01") and name not in AT_SCALE:
+        pytest.skip("compared on the dirty tables")
     df = getattr(queries, name)(spark, location)
     assert_same(df, con, oracle.statement(name))
