@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +42,19 @@ def with_global_position(
     `start`.  Rows tied on every order key get consecutive positions in arbitrary order."""
     shared_root(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = (
-        df.repartitionByRange(_num_partitions(df), *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
-        .checkpoint(eager=True)
-    )
+    # The range partitioner samples its input before the sort reads it again; keep the
+    # input on disk meanwhile so its lineage runs once.  A lost block is recomputed.
+    source = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        ordered = (
+            source.repartitionByRange(_num_partitions(df), *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn(_PID, F.spark_partition_id())
+            .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
     # One row per partition: bounded by the partition count, so broadcasting it is safe.
     offsets = (
         ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))

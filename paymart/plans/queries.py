@@ -341,31 +341,31 @@ def repair_fee_scale(spark: SparkSession, location: str) -> DataFrame:
     """Events with oversized fees rescaled, written to a new location and read back."""
     target = job_location(spark, "repair_fee_scale", location)
     repaired = repairs.repair_fee_scale(scan(spark, location, "raw_payment_events"))
-    sinks.materialize_model(repaired, target)
-    return sinks.read_model(spark, target)
+    version = sinks.materialize_model(repaired, target)
+    return sinks.read_version(spark, target, version)
 
 
 def repair_orphan_cards(spark: SparkSession, location: str) -> DataFrame:
     """Events plus synthetic issue events for orphan cards, written to a new location."""
     target = job_location(spark, "repair_orphan_cards", location)
     repaired = repairs.repair_orphan_cards(scan(spark, location, "raw_payment_events"))
-    sinks.materialize_model(repaired, target)
-    return sinks.read_model(spark, target)
+    version = sinks.materialize_model(repaired, target)
+    return sinks.read_version(spark, target, version)
 
 
 def repair_planted_defects(spark: SparkSession, location: str) -> DataFrame:
     target = job_location(spark, "repair_planted_defects", location)
     repaired = repairs.repair_planted_defects(scan(spark, location, "raw_payment_events"))
-    sinks.materialize_model(repaired, target)
-    return sinks.read_model(spark, target)
+    version = sinks.materialize_model(repaired, target)
+    return sinks.read_version(spark, target, version)
 
 
 def backfill_churn(spark: SparkSession, location: str) -> DataFrame:
     """Accounts with the churn backfill applied, written in place of a stored copy."""
     raw = _raw(spark, location)
     target = job_location(spark, "backfill_churn", location)
-    sinks.materialize_model(repairs.backfill_churn(raw.smbs, raw.events), target)
-    return sinks.read_model(spark, target)
+    version = sinks.materialize_model(repairs.backfill_churn(raw.smbs, raw.events), target)
+    return sinks.read_version(spark, target, version)
 
 
 def repair_audit(spark: SparkSession, location: str) -> DataFrame:

@@ -22,7 +22,7 @@ from paymart.operators.calendar import dim_date
 from paymart.operators.dimensions import dim_smb
 from paymart.operators.staging import stg_payment_events, stg_smbs
 from paymart.sources.raw import RawTables
-from paymart.sources.sinks import materialize_model, read_model
+from paymart.sources.sinks import read_model, read_version, store_model
 from paymart.sources.storage import child
 
 log = logging.getLogger(__name__)
@@ -40,9 +40,14 @@ _COUNTS = T.StructType([
 ])
 
 
-def _store(df: DataFrame, location: str) -> DataFrame:
-    materialize_model(df, location)
-    return read_model(df.sparkSession, location)
+def _store(df: DataFrame, location: str, counts: dict[str, int] | None = None,
+           name: str | None = None) -> DataFrame:
+    """Store `df` as the model at `location`, note its row count, and return the stored
+    copy (read back, so later steps scan the files instead of recomputing)."""
+    version, rows = store_model(df, location)
+    if counts is not None and name is not None:
+        counts[name] = rows
+    return read_version(df.sparkSession, location, version)
 
 
 def build_models(spark: SparkSession, raw: RawTables, out: str,
@@ -50,40 +55,35 @@ def build_models(spark: SparkSession, raw: RawTables, out: str,
     """Build and store the eight models from `raw` under `out/<model>`; returns one row
     per model with the number of rows stored.  Accounts with more than one acquisition
     record are stored under `out/dim_smb_grain_violations` and logged."""
-    stored: dict[str, DataFrame] = {}
-    stored["dim_date"] = _store(dim_date(spark), child(out, "dim_date"))
-    dim = stored["dim_smb"] = _store(dim_smb(raw.smbs, raw.acquisitions, today), child(out, "dim_smb"))
-    violations = _store(
+    counts: dict[str, int] = {}
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return _store(df, child(out, name), counts, name)
+
+    keep("dim_date", dim_date(spark))
+    dim = keep("dim_smb", dim_smb(raw.smbs, raw.acquisitions, today))
+    duplicated = _store(
         dim.groupBy("smb_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1),
-        child(out, "dim_smb_grain_violations"),
+        child(out, "dim_smb_grain_violations"), counts, "dim_smb_grain_violations",
     )
-    duplicated = violations.count()
-    if duplicated:
-        log.warning("dim_smb: %d accounts have more than one acquisition record", duplicated)
+    if counts["dim_smb_grain_violations"]:
+        log.warning("dim_smb: %d accounts have more than one acquisition record",
+                    counts["dim_smb_grain_violations"])
+    del duplicated
     # Both facts merge the same (card, invoice) aggregation of de-duplicated events:
     # compute it once.  It is a cache, not a lineage cut; a lost block is recomputed.
     pairs = facts.card_invoice_pairs(stg_payment_events(raw.events)).persist(StorageLevel.DISK_ONLY)
     try:
-        fi = stored["fct_invoices"] = _store(
-            facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations, pairs=pairs),
-            child(out, "fct_invoices"),
-        )
-        lc = stored["fct_payment_lifecycle"] = _store(
-            facts.fct_payment_lifecycle(raw.events, pairs=pairs),
-            child(out, "fct_payment_lifecycle"),
-        )
+        fi = keep("fct_invoices", facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations, pairs=pairs))
+        lc = keep("fct_payment_lifecycle", facts.fct_payment_lifecycle(raw.events, pairs=pairs))
     finally:
         pairs.unpersist()
-    stored["mart_smb_cohort_retention"] = _store(
-        marts.mart_smb_cohort_retention(dim, fi, as_of), child(out, "mart_smb_cohort_retention"))
-    stored["mart_virtual_card_lifecycle"] = _store(
-        marts.mart_virtual_card_lifecycle(lc, dim), child(out, "mart_virtual_card_lifecycle"))
-    stored["mart_channel_unit_economics"] = _store(
-        marts.mart_channel_unit_economics(dim, fi, as_of), child(out, "mart_channel_unit_economics"))
-    stored["mart_reconciliation_exceptions"] = _store(
-        marts.mart_reconciliation_exceptions(fi, dim, as_of), child(out, "mart_reconciliation_exceptions"))
-    counts = [(name, stored[name].count()) for name in MODELS]
-    return spark.createDataFrame(counts, _COUNTS).withColumnRenamed("name", "model")
+    keep("mart_smb_cohort_retention", marts.mart_smb_cohort_retention(dim, fi, as_of))
+    keep("mart_virtual_card_lifecycle", marts.mart_virtual_card_lifecycle(lc, dim))
+    keep("mart_channel_unit_economics", marts.mart_channel_unit_economics(dim, fi, as_of))
+    keep("mart_reconciliation_exceptions", marts.mart_reconciliation_exceptions(fi, dim, as_of))
+    rows = [(name, counts[name]) for name in MODELS]
+    return spark.createDataFrame(rows, _COUNTS).withColumnRenamed("name", "model")
 
 
 def build_warehouse(spark: SparkSession, location: str, out: str,
@@ -119,10 +119,11 @@ def refresh_dashboard_data(spark: SparkSession, location: str, warehouse: str, o
     models = load_models(spark, warehouse)
     raw_smbs = RawTables.load(spark, location).smbs
     tables = dashboard_reports(spark, raw_smbs, models)
-    counts = []
+    counts: dict[str, int] = {}
     for name in REPORTS:
-        counts.append((name, _store(tables[name], child(out, name)).count()))
-    return spark.createDataFrame(counts, _COUNTS).withColumnRenamed("name", "report")
+        _store(tables[name], child(out, name), counts, name)
+    rows = [(name, counts[name]) for name in REPORTS]
+    return spark.createDataFrame(rows, _COUNTS).withColumnRenamed("name", "report")
 
 
 def repair_and_rebuild(spark: SparkSession, location: str, out: str,

@@ -12,7 +12,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -30,13 +30,27 @@ def _new_version() -> str:
 def materialize_model(df: DataFrame, location: str) -> str:
     """Replace the model stored at `location` with the rows of `df`, all at once.
     Returns the committed version."""
+    return store_model(df, location)[0]
+
+
+def store_model(df: DataFrame, location: str) -> tuple[str, int]:
+    """Like `materialize_model`, and also returns the number of rows written, counted while
+    writing (no second pass over the data)."""
     spark = df.sparkSession
     version = _new_version()
     base = location.rstrip("/")
-    df.write.mode("errorifexists").parquet(f"{base}/{_VERSIONS}/{version}")
+    observed = Observation(f"rows_{version}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+        f"{base}/{_VERSIONS}/{version}")
+    rows = int(observed.get["rows"])
     marker = spark.createDataFrame([(version,)], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(f"{base}/{_COMMITS}/{version}")
-    return version
+    return version, rows
+
+
+def read_version(spark: SparkSession, location: str, version: str) -> DataFrame:
+    """One committed version of the model at `location`."""
+    return spark.read.parquet(f"{location.rstrip('/')}/{_VERSIONS}/{version}")
 
 
 def committed_version(spark: SparkSession, location: str) -> str | None:
