@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.exprs import days_between
+from paymart.sources.schemas import EVENT_COLUMNS
 
 
 def stg_smbs(raw_smbs: DataFrame) -> DataFrame:
@@ -73,9 +74,14 @@ def stg_invoices(raw_invoices: DataFrame) -> DataFrame:
 
 
 def stg_payment_events(raw_events: DataFrame) -> DataFrame:
-    """One row per event_id with a lower-case event type.  Rows that share an event_id are
-    repeated deliveries of one event, so keeping any one of them is exact."""
-    return raw_events.dropDuplicates(["event_id"]).select(
+    """One row per event_id with a lower-case event type.
+
+    Rows that share an event_id are repeated deliveries of one event, identical in every
+    column, so dropping exact duplicates keeps one row per event.  That is a hash
+    aggregation on the row itself (partially applied before the shuffle, so a heavily
+    repeated event collapses on the map side); keeping "any row per event_id" instead
+    would need string-valued aggregation buffers, which Spark can only sort-aggregate."""
+    return raw_events.select(*EVENT_COLUMNS).distinct().select(
         "event_id",
         "invoice_id",
         "smb_id",
