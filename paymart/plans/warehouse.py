@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,7 @@ from paymart.sources.sinks import read_model, read_version, store_model
 from paymart.sources.storage import child
 
 log = logging.getLogger(__name__)
+Result = TypeVar("Result")
 
 MODELS = (
     "dim_date", "dim_smb", "fct_invoices", "fct_payment_lifecycle",
@@ -60,32 +64,53 @@ def build_models(spark: SparkSession, raw: RawTables, out: str,
     def keep(name: str, df: DataFrame) -> DataFrame:
         return _store(df, child(out, name), counts, name)
 
-    keep("dim_date", dim_date(spark))
-    dim = keep("dim_smb", dim_smb(raw.smbs, raw.acquisitions, today))
-    duplicated = _store(
-        dim.groupBy("smb_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1),
-        child(out, "dim_smb_grain_violations"), counts, "dim_smb_grain_violations",
-    )
-    if counts["dim_smb_grain_violations"]:
-        log.warning("dim_smb: %d accounts have more than one acquisition record",
-                    counts["dim_smb_grain_violations"])
-    del duplicated
+    def dimension() -> DataFrame:
+        dim = keep("dim_smb", dim_smb(raw.smbs, raw.acquisitions, today))
+        _store(
+            dim.groupBy("smb_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1),
+            child(out, "dim_smb_grain_violations"), counts, "dim_smb_grain_violations",
+        )
+        if counts["dim_smb_grain_violations"]:
+            log.warning("dim_smb: %d accounts have more than one acquisition record",
+                        counts["dim_smb_grain_violations"])
+        return dim
+
     # Both facts merge the same (card, invoice) aggregation of de-duplicated events:
     # compute it once.  It is a cache, not a lineage cut; a lost block is recomputed.
     pairs = facts.card_invoice_pairs(stg_payment_events(raw.events)).persist(StorageLevel.DISK_ONLY)
     try:
-        fi = keep("fct_invoices", facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations, pairs=pairs))
-        lc = keep("fct_payment_lifecycle", facts.fct_payment_lifecycle(raw.events, pairs=pairs))
+        first = run_concurrently({
+            "dim_date": lambda: keep("dim_date", dim_date(spark)),
+            "dim_smb": dimension,
+            # The invoice fact fills the pairs cache that the card fact then reads.
+            "fct_invoices": lambda: keep(
+                "fct_invoices", facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations, pairs=pairs)),
+        })
+        dim, fi = first["dim_smb"], first["fct_invoices"]
+        run_concurrently({
+            "cards": lambda: keep("mart_virtual_card_lifecycle", marts.mart_virtual_card_lifecycle(
+                keep("fct_payment_lifecycle", facts.fct_payment_lifecycle(raw.events, pairs=pairs)), dim)),
+            "retention": lambda: keep(
+                "mart_smb_cohort_retention", marts.mart_smb_cohort_retention(dim, fi, as_of)),
+            "economics": lambda: keep(
+                "mart_channel_unit_economics", marts.mart_channel_unit_economics(dim, fi, as_of)),
+            "exceptions": lambda: keep(
+                "mart_reconciliation_exceptions", marts.mart_reconciliation_exceptions(fi, dim, as_of)),
+        })
     finally:
         pairs.unpersist()
-    keep("mart_smb_cohort_retention", marts.mart_smb_cohort_retention(dim, fi, as_of))
-    keep("mart_virtual_card_lifecycle", marts.mart_virtual_card_lifecycle(lc, dim))
-    keep("mart_channel_unit_economics", marts.mart_channel_unit_economics(dim, fi, as_of))
-    keep("mart_reconciliation_exceptions", marts.mart_reconciliation_exceptions(fi, dim, as_of))
     rows = [(name, counts[name]) for name in MODELS]
     return spark.createDataFrame(rows, _COUNTS).withColumnRenamed("name", "model")
 
 
+def run_concurrently(steps: dict[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run independent steps from separate threads, so Spark schedules their jobs side by
+    side; returns each step's result and re-raises the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def build_warehouse(spark: SparkSession, location: str, out: str,
                     as_of: dt.date | str = marts.AS_OF, today: dt.date | str | None = None) -> DataFrame:
     """Read the six raw tables at `location` and build the warehouse under `out`."""
@@ -120,8 +145,9 @@ def refresh_dashboard_data(spark: SparkSession, location: str, warehouse: str, o
     raw_smbs = RawTables.load(spark, location).smbs
     tables = dashboard_reports(spark, raw_smbs, models)
     counts: dict[str, int] = {}
-    for name in REPORTS:
-        _store(tables[name], child(out, name), counts, name)
+    run_concurrently({
+        name: (lambda name=name: _store(tables[name], child(out, name), counts, name)) for name in REPORTS
+    })
     rows = [(name, counts[name]) for name in REPORTS]
     return spark.createDataFrame(rows, _COUNTS).withColumnRenamed("name", "report")
 
