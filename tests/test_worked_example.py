@@ -1,6 +1,5 @@
 """Models over a hand-built example, checked against values derived by hand."""
 
-import datetime as dt
 from decimal import Decimal as D
 
 import pytest
