@@ -1,4 +1,5 @@
 -- needs: fct_invoices dim_smb
+-- order: hours_since_capture DESC NULLS FIRST, invoice_id
 SELECT * FROM (
   SELECT i.invoice_id, i.smb_id, s.business_name, s.industry, s.size_tier, i.invoice_amount,
          i.first_captured_at AS captured_at, i.reconciled_at, i.reconciliation_status, i.amount_received,

@@ -59,3 +59,10 @@ def assert_same(spark_df, con, statement: str) -> int:
             f"only in Spark: {only_s}; only in DuckDB: {only_d}"
         )
     return len(s_rows)
+
+
+def assert_same_order(spark_df, con, statement: str) -> None:
+    """Rows equal and in the same order (for queries that define their output order)."""
+    s_rows = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    d_rows = [tuple(_norm(v) for v in r) for r in con.execute(statement).fetchall()]
+    assert s_rows == d_rows

@@ -33,3 +33,15 @@ def test_query_matches_sql(spark, location, con, name):
         pytest.skip("compared on the dirty tables")
     df = getattr(queries, name)(spark, location)
     assert_same(df, con, oracle.statement(name))
+
+
+ORDERED = ["mart_reconciliation_exceptions", "retention_at_offset", "ltv_cac_by_channel",
+           "dq_fee_offenders", "dq_orphan_sample"]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_query_keeps_its_order(spark, data_dir, name):
+    from tests.oracle_compare import assert_same_order
+
+    location = os.path.join(data_dir, "sf0.01")
+    assert_same_order(getattr(queries, name)(spark, location), duckdb_over(location), oracle.statement(name))
