@@ -4,6 +4,8 @@ Streaming jobs keep their running aggregates in Spark's state store (checkpointe
 survive restarts and executor loss) and emit, per micro-batch, the keys whose aggregate
 changed.  Those rows are written to `<table>/log/batch_id=<n>`; a replayed batch overwrites
 its own folder, so replays never duplicate.  Readers take the newest row per key.
+`compact_change_log` folds the log into a committed snapshot; readers then combine the
+snapshot with the newer log batches only.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from paymart.sources.schemas import RAW_SCHEMAS
+from paymart.sources.sinks import committed_version, read_version, store_model
 
 EVENT_SCHEMA = RAW_SCHEMAS["raw_payment_events"]
 
@@ -54,13 +57,51 @@ def run_update_stream(aggregated: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, table: str, keys: Sequence[str], schema) -> DataFrame:
-    """The newest published row per key (null keys form their own key).  Reduces the log
-    with a grouped max_by, which partially aggregates before the shuffle."""
+def snapshot_path(table: str) -> str:
+    return f"{table.rstrip('/')}/snapshot"
+
+
+def _log_and_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    """Log rows newer than the committed snapshot, together with the snapshot's rows."""
     try:
         log = spark.read.parquet(log_path(table))
     except AnalysisException:
+        log = None
+    version = committed_version(spark, snapshot_path(table))
+    if version is None:
+        return log
+    snapshot = read_version(spark, snapshot_path(table), version)
+    covered = snapshot.agg(F.max("batch_id")).first()[0]
+    if log is None:
+        return snapshot
+    if covered is not None:
+        # Partition pruning skips every log folder the snapshot already covers.
+        log = log.filter(F.col("batch_id") > F.lit(covered))
+    return snapshot.unionByName(log.select(*snapshot.columns))
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("__row")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "__row.*")
+
+
+def latest_rows(spark: SparkSession, table: str, keys: Sequence[str], schema) -> DataFrame:
+    """The newest published row per key (null keys form their own key).  Reduces the
+    snapshot and the newer log with a grouped max_by, which partially aggregates before
+    the shuffle."""
+    rows = _log_and_snapshot(spark, table)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("__row")
-    return log.groupBy(*keys).agg(newest).select(*keys, "__row.*")
+    return _newest(rows, keys).drop("batch_id")
+
+
+def compact_change_log(spark: SparkSession, table: str, keys: Sequence[str]) -> int:
+    """Store the newest row per key as a committed snapshot, so readers scan one row per
+    key plus the log batches published after it.  Safe while the stream keeps running:
+    the snapshot covers only batches it read, and newer batches stay in the log.  Returns
+    the number of keys in the snapshot."""
+    rows = _log_and_snapshot(spark, table)
+    if rows is None:
+        return 0
+    return store_model(_newest(rows, keys), snapshot_path(table))[1]

@@ -100,3 +100,17 @@ def test_ingest_stream(spark, fresh_dir, batches, whole):
     batch_store = os.path.join(fresh_dir, "batch_events")
     expected = ingest_raw_batch(spark, whole, batch_store, os.path.join(fresh_dir, "batch_quarantine"))
     assert rows_of(jobs.read_ingested_events(spark, store)) == rows_of(expected)
+
+
+def test_compacted_log_reads_the_same(spark, fresh_dir, batches, whole):
+    from paymart.streaming.source import compact_change_log
+
+    table = os.path.join(fresh_dir, "cards")
+    source = os.path.join(fresh_dir, "source")
+    checkpoint = os.path.join(fresh_dir, "checkpoint")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RAW_SCHEMAS["raw_payment_events"]).write.mode("append").parquet(source)
+        jobs.stream_card_lifecycle(event_stream(spark, source, 1), table, checkpoint).awaitTermination()
+        if i in (1, 2):
+            assert compact_change_log(spark, table, ["virtual_card_id"]) > 0
+    assert rows_of(jobs.read_card_lifecycle(spark, table)) == rows_of(facts.fct_payment_lifecycle(whole))
