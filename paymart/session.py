@@ -39,10 +39,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     )
     for key, value in RECOMMENDED.items():
         builder = builder.config(key, value)
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    # A shared checkpoint folder named by the cluster wins; `checkpoint_dir` only fills
+    # the gap when none is set.
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir() \
+            and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
