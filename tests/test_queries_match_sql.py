@@ -17,22 +17,21 @@ AT_SCALE = {"dim_smb", "fct_invoices", "fct_payment_lifecycle", "mart_smb_cohort
             "dq_suite", "kpi_summary", "repair_planted_defects"}
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.01"])
-def location(request, data_dir):
-    return os.path.join(data_dir, request.param)
+CASES = [("odd", n) for n in NAMES] + [("sf0.01", n) for n in NAMES if n in AT_SCALE]
+_connections: dict[str, object] = {}
 
 
-@pytest.fixture(scope="module")
-def con(location):
-    return duckdb_over(location)
+def _con(location: str):
+    if location not in _connections:
+        _connections[location] = duckdb_over(location)
+    return _connections[location]
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_query_matches_sql(spark, location, con, name):
-    if location.endswith("sf0.01") and name not in AT_SCALE:
-        pytest.skip("compared on the dirty tables")
+@pytest.mark.parametrize("folder,name", CASES)
+def test_query_matches_sql(spark, data_dir, folder, name):
+    location = os.path.join(data_dir, folder)
     df = getattr(queries, name)(spark, location)
-    assert_same(df, con, oracle.statement(name))
+    assert_same(df, _con(location), oracle.statement(name))
 
 
 ORDERED = ["mart_reconciliation_exceptions", "retention_at_offset", "ltv_cac_by_channel",
