@@ -17,9 +17,24 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without time zone, read from its
+    own fields (calendar day, hour, minute, seconds with fraction).
+
+    Spark's timestamp difference converts timestamps without zone through the session time
+    zone, so a time inside a daylight-saving gap would move by an hour; field extraction
+    does not depend on any zone."""
+    t = col(ts)
+    days = F.unix_date(F.to_date(t)).cast("long")
+    whole = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long")
+    seconds = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return days * F.lit(86_400_000_000) + whole * F.lit(1_000_000) + seconds
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Elapsed microseconds from start to end, as a long (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """Elapsed microseconds from start to end, as a long (negative when end is earlier),
+    on the wall clock, whatever the session time zone."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -85,3 +85,22 @@ def test_group_middle_values_give_the_exact_median(spark):
         if values:
             expected[g] = statistics.median(values)
     assert got == expected
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    rows = [("2026-03-08 02:44:46.622329", "2026-03-11 03:42:46.622329"),   # starts in a skipped hour
+            ("2025-11-02 01:30:00", "2025-11-02 01:29:59.999999"),          # repeated hour, negative
+            ("1969-12-31 23:59:59.5", "1970-01-01 00:00:00.25")]
+    got = {}
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.createDataFrame(rows, "a string, b string").select(
+                F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+            got[tz] = [r.h for r in df.select(hours_between("a", "b").alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = [72.96666666666667, -1e-06 / 3600, 0.75 / 3600]
+    for values in got.values():
+        assert [round(v, 12) for v in values] == [round(v, 12) for v in expected]
