@@ -50,9 +50,24 @@ def test_filters_and_columns_reach_the_scan(spark, location):
     assert "decline_reason" not in read and "chargeback_reason" not in read and "event_ts" not in read
 
 
-def test_no_unpartitioned_window_over_data(spark, location):
-    for name in ("fct_payment_lifecycle", "repair_orphan_cards", "mart_virtual_card_lifecycle"):
-        plan = _plan(getattr(queries, name)(spark, location))
-        for line in plan.splitlines():
-            if line.strip().startswith("+- Window") or line.strip().startswith("Window"):
-                assert "__pid" in line or "partitionBy" in line or "[" in line
+def test_single_partition_steps_carry_only_partition_counts(spark, location):
+    """The global numbering's offsets are the only step that runs in one partition, and
+    their input is one row per shuffle partition; no window is keyed by data."""
+    from paymart.operators import facts, marts, repairs
+    from paymart.operators.dimensions import dim_smb
+    from paymart.sources.raw import RawTables
+
+    raw = RawTables.load(spark, location)
+    dim = dim_smb(raw.smbs, raw.acquisitions)
+    lifecycle = facts.fct_payment_lifecycle(raw.events)
+    plans = [_plan(repairs.repair_orphan_cards(raw.events)), _plan(lifecycle),
+             _plan(marts.mart_virtual_card_lifecycle(lifecycle, dim)),
+             _plan(marts.mart_smb_cohort_retention(dim, facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations)))]
+    for plan in plans:
+        lines = plan.splitlines()
+        for i, line in enumerate(lines):
+            if "Window [" in line:
+                assert "windowspecdefinition(__pid" in line
+            if "Exchange SinglePartition" in line:
+                below = next(x for x in lines[i + 1:] if "Exchange" in x or "Scan" in x)
+                assert "hashpartitioning(__pid" in below
