@@ -46,7 +46,11 @@ def classify_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
         .filter(F.col("__versions") > 1)
         .select("event_id", F.lit(True).alias("__conflict"))
     )
-    known = stored.select("event_id", _content_hash().alias("__stored_hash"))
+    # Only stored rows whose event_id the batch names can matter: reduce the store to those
+    # before hashing its rows.
+    batch_ids = distinct.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
+    known = stored.join(batch_ids, "event_id", "left_semi").select(
+        "event_id", _content_hash().alias("__stored_hash"))
     marked = distinct.join(conflicts, "event_id", "left").join(known, "event_id", "left")
     reason = (
         F.when(F.col("event_id").isNull(), F.lit("null_event_id"))
