@@ -121,6 +121,20 @@ def mart_smb_cohort_retention(
 
 # ---------------------------------------------------------------- card lifecycle
 
+def account_side(accounts: DataFrame) -> DataFrame:
+    """The account rows of a join from a large table on smb_id, given a shuffle of their
+    own so the join reads both sides from fresh shuffles on smb_id.
+
+    Adaptive execution splits the join partition of a very large account only when both
+    sides are such shuffles; an account side that arrives already partitioned by smb_id
+    (for example straight out of the dimension's own join) would keep that partition in
+    one task.  Repartitioning by smb_id and a second column is not mistaken for the join's
+    partitioning, so the planner adds the smb_id shuffle above it.  The account side is
+    narrow and far smaller than the table it is joined to."""
+    second = [c for c in accounts.columns if c != "smb_id"][0]
+    return accounts.repartition("smb_id", second)
+
+
 CARD_NETWORK_ASSIGN_COLUMNS = (
     "virtual_card_id", "invoice_id", "smb_id", "industry", "card_network", "issue_month",
     "final_status", "was_first_time_success", "is_reissued_vc", "invoice_had_reissue",
@@ -136,7 +150,7 @@ def assigned_cards(lifecycle: DataFrame, dim: DataFrame) -> DataFrame:
         month_start(start).alias("issue_month"),
         micros_between(start, F.col("captured_at")).alias("capture_micros"),
     )
-    accounts = dim.select("smb_id", "industry")
+    accounts = account_side(dim.select("smb_id", "industry"))
     return cards.join(accounts, "smb_id").select(
         *[c if c != "card_network" else card_network("virtual_card_id").alias("card_network")
           for c in CARD_NETWORK_ASSIGN_COLUMNS],
@@ -321,7 +335,7 @@ TOLERANCE = Decimal("0.02")
 def captured_invoices_with_accounts(fct_invoices: DataFrame, dim: DataFrame) -> DataFrame:
     """Captured invoices of known accounts (one row per matching dimension row) with the
     account's name, industry and tier, and reconciliation timing in microseconds."""
-    accounts = dim.select("smb_id", "business_name", "industry", "size_tier")
+    accounts = account_side(dim.select("smb_id", "business_name", "industry", "size_tier"))
     captured = fct_invoices.filter(F.col("was_captured")).select(
         "invoice_id", "smb_id", "invoice_amount",
         F.col("first_captured_at").alias("captured_at"),

@@ -1,7 +1,9 @@
 """A single account holding a third of the cards, with adaptive skew handling tuned to
-react at this size: the card-to-account join still returns every card."""
+react at this size: the card-to-account join is split instead of leaving the account's
+rows in one task, and every card is still returned."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 from paymart.operators import facts, marts
@@ -9,7 +11,7 @@ from paymart.operators.dimensions import dim_smb
 from paymart.sources.schemas import RAW_SCHEMAS
 
 
-def test_hot_account_keeps_whole_results(spark):
+def test_hot_account_join_is_split(spark):
     t0 = dt.datetime(2025, 6, 1, 9, 0)
     events = []
     for card in range(3000):
@@ -40,6 +42,8 @@ def test_hot_account_keeps_whole_results(spark):
         rows = cards.collect()
         assert len(rows) == 3000 and sum(r.smb_id == "hot" for r in rows) == 1000
         assert len({r.virtual_card_id for r in rows}) == 3000
+        plan = cards._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"SortMergeJoin\(skew=true\) \[smb_id#\d+\]", plan)
     finally:
         for k, v in before.items():
             if v is None:
