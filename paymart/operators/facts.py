@@ -228,7 +228,20 @@ def lifecycle_from_milestones(milestones: DataFrame) -> DataFrame:
         .groupBy("invoice_id")
         .agg(F.bool_or(F.col("reissued_at").isNotNull()).alias("__invoice_had_reissue"))
     )
-    cards = milestones.join(flags, "invoice_id", "left")
+    # Cards with a null invoice never match a flag.  A salt taken from the card ID spreads
+    # them over the join's partitions (they would otherwise all hash to one task); the
+    # flag side's salt is null and matches null-safely.
+    salted = milestones.withColumn(
+        "__salt", F.when(F.col("invoice_id").isNull(), F.xxhash64("virtual_card_id"))
+    )
+    flags = flags.withColumnRenamed("invoice_id", "__flag_invoice").withColumn(
+        "__flag_salt", F.lit(None).cast("long")
+    )
+    cards = salted.join(
+        flags,
+        (salted["invoice_id"] == flags["__flag_invoice"]) & salted["__salt"].eqNullSafe(flags["__flag_salt"]),
+        "left",
+    )
     start = F.coalesce("issued_at", "reissued_at")
     is_reissued = F.col("reissued_at").isNotNull()
     captured = F.col("captured_at").isNotNull()

@@ -94,9 +94,13 @@ def dq_unique(smbs: DataFrame, events: DataFrame, invoices: DataFrame) -> DataFr
 
 def missing_parents(child: DataFrame, child_id: str, key: str, parent: DataFrame,
                     parent_key: str, relation: str) -> DataFrame:
-    """Child rows whose reference is null or matches no parent key."""
+    """Child rows whose reference is null or matches no parent key.  Null references are
+    violations by definition and are taken by a filter, so they never meet in one join
+    partition; only set references go through the anti join."""
     parents = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    return child.join(parents, key, "left_anti").select(
+    unset = child.filter(F.col(key).isNull())
+    unmatched = child.filter(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    return unset.unionByName(unmatched.select(*unset.columns)).select(
         F.lit(relation).alias("relation"),
         F.col(child_id).alias("child_id"),
         F.col(key).alias("missing_key"),
