@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import packing
+from paymart.llm import minhash, packing
 from paymart.llm.scratch import Scratch
 
 
@@ -29,3 +29,8 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer: str | None
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return minhash.near_duplicates(table(spark, folder, "documents"), Scratch(spark, "minhash"))
