@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import minhash, packing
+from paymart.llm import minhash, packing, repeats
 from paymart.llm.scratch import Scratch
 
 
@@ -34,3 +34,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return minhash.near_duplicates(table(spark, folder, "documents"), Scratch(spark, "minhash"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that occur earlier."""
+    cut = repeats.remove_repeats(table(spark, folder, "documents"), Scratch(spark, "repeats"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
