@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import minhash, packing, repeats
+from paymart.llm import minhash, packing, quality, repeats
 from paymart.llm.scratch import Scratch
 
 
@@ -41,3 +41,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(table(spark, folder, "documents"), Scratch(spark, "repeats"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _remainder(divisor: int, id_col: str = "doc_id"):
+    """Splits documents for learning and testing, alike in every run."""
+    return F.crc32(F.col(id_col).cast("string")) % divisor
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, held_out, score and predicted; a quarter of the labels is never learnt from."""
+    learnt = labels.where(_remainder(4) != 2)
+    scored = quality.score(docs, learnt, Scratch(docs.sparkSession, "quality"))
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))

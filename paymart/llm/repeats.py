@@ -115,7 +115,7 @@ def _without(spans: np.ndarray, text: bytes) -> tuple[list[tuple[int, int]], byt
     return list(zip(starts.tolist(), ends.tolist(), strict=True)), b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for big in batches:
         for at in range(0, len(big), 1000):
             batch = big.slice(at, 1000)
@@ -128,7 +128,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     flat = own.values
                     runs, rest = _without(np.stack([flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)], 1), text)
                 removed.append([{"start": a, "length": b - a} for a, b in runs])
-                kept.append(rest)
+                kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters else rest)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(t) for t in texts], pa.int64()),
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
@@ -140,14 +140,16 @@ def _place(kind: str, bits: int) -> Column:
     return F.col("id").cast(kind) * F.lit(1 << bits).cast(kind) + F.col("start")
 
 
-def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
     """Cut every byte that a `length`-byte string covers which also starts earlier.
 
     Texts are UTF-8 bytes, null is empty; earlier is in a document with a smaller id or at a
     smaller start in the same one, and strings are judged on the input, not on what is left.
     Strings never cross documents.  Ids are longs, never null and unique; `length` is 56 or more.
     Returns doc_id, n_bytes, removed (maximal runs as start and length) and kept (the other
-    bytes in order, which can split a character).
+    bytes in order).  A cut can split a character; with `whole_characters` what is left of one
+    goes too, and kept is valid UTF-8.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
@@ -174,4 +176,4 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = 100, id_col:
 
     spans = scratch.write(whole.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     return texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary")
+        lambda batches: _cut(batches, whole_characters), "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary")
