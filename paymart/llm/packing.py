@@ -7,9 +7,11 @@ partitions, until they fit one task or stop combining.
 
 from __future__ import annotations
 
-import os
+import json
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,54 +22,61 @@ from pyspark.sql import functions as F
 from paymart.llm.scratch import Scratch
 
 #: Words whose ids a worker keeps; it starts afresh when there are more.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 #: Items that one task packs at once.
 TASK_ITEMS = 50_000
 
+#: How byte-level BPE splits a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+class _Ids(dict):
+    """The ids of words as little-endian 32-bit numbers, encoded when first asked for."""
 
+    def __init__(self, path: str):
+        import tiktoken
 
-def _packed_ids(tokenizer, texts: list[str]) -> list[bytes]:
-    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        content = json.loads(Path(path).read_text("utf-8"))
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        # Byte-level vocabularies write each byte as a printable character.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+        self._encoding = tiktoken.Encoding(Path(path).stem, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
+    def whole(self, text: str) -> bytes:
+        """The ids of a text of any form; special tokens in it count as such."""
+        ids = self._encoding.encode(text, allowed_special="all")
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-def _encode(path: str, texts: list[str | None]) -> list[bytes]:
-    """The ids of each text as little-endian 32-bit numbers.
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encoding.encode_ordinary(word)
+        packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
-    Byte-level BPE never joins a space to what stands before it, so a text whose spaces are
-    single ones is encoded word by word, each distinct word once.  Other texts, and those
-    that may hold a special token, are encoded whole.
-    """
-    tokenizer, known = _tokenizer(path)
-    out: list = [None] * len(texts)
-    whole = [i for i, t in enumerate(texts) if t and ("  " in t or t[-1] == " " or "<|" in t)]
-    for i, ids in zip(whole, _packed_ids(tokenizer, [texts[i] for i in whole]), strict=True):
-        out[i] = ids
-    split = {i: t.replace(" ", "\0 ").split("\0") for i, t in enumerate(texts) if t and out[i] is None and "\0" not in t}
-    rest = [i for i, t in enumerate(texts) if t and out[i] is None and i not in split]
-    for i, ids in zip(rest, _packed_ids(tokenizer, [texts[i] for i in rest]), strict=True):
-        out[i] = ids
-    if len(known) > KEPT_WORDS:
-        known.clear()
-    new = list({w for words in split.values() for w in words if w not in known})
-    known.update(zip(new, _packed_ids(tokenizer, new), strict=True))
-    for i, words in split.items():
-        out[i] = b"".join(map(known.__getitem__, words))
-    return [ids or b"" for ids in out]
+    def text(self, text: str) -> bytes:
+        """The ids of a text.
+
+        Byte-level BPE never joins a space to what stands before it, so a text whose spaces
+        are single ones is encoded word by word, each distinct word once.  Texts with other
+        spaces, and those that may hold a special token, are encoded whole.
+        """
+        if "  " in text or text[-1:] == " " or "<|" in text or "\0" in text:
+            return self.whole(text)
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> _Ids:
+    return _Ids(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col: str = "doc_id",
                  text_col: str = "text", end_id: int = 0) -> DataFrame:
     """Each document's token ids, cut into pieces of at most `capacity`.
 
-    `tokenizer` is the path of a byte-level BPE file of the tokenizers library, present on
-    every executor.  A document is its text's ids and then `end_id`; a null or empty text is
+    `tokenizer` is the path of a byte-level BPE file of the tokenizers library whose ids follow
+    its merges, present on every executor.  A document is its text's ids and then `end_id`; a null or empty text is
     `end_id` alone.  Only documents longer than `capacity` are cut; all their pieces but the
     first are full.  Returns id_col, piece (from 0), start (ids before it), length and ids
     (little-endian unsigned 32-bit numbers); other columns are left out.
@@ -76,12 +85,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, id_col:
     kind = dict(docs.dtypes)[id_col]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _tokenizer(tokenizer)
         for big in batches:
             for at in range(0, len(big), 1000):
                 batch = big.slice(at, 1000)
                 rows, pieces, starts, ids = [], [], [], []
-                for row, own in enumerate(_encode(tokenizer, batch.column(1).to_pylist())):
-                    own += end
+                if len(known) > KEPT_WORDS:
+                    known.clear()
+                for row, text in enumerate(batch.column(1).to_pylist()):
+                    own = known.text(text or "") + end
                     n = len(own) // 4
                     edges = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                     for piece, (a, b) in enumerate(zip(edges, edges[1:])):
