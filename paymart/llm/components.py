@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,19 @@ def components(links: DataFrame, scratch: Scratch, name: str = "links") -> DataF
         row = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         state = (row[0], row[1])
     return current.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+
+
+def nearest_linked(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For a small symmetric matrix of links: the smallest id that each row can reach."""
+    order = np.argsort(ids, kind="stable")
+    rank = np.empty(len(ids), np.int64)
+    rank[order] = np.arange(len(ids))
+    rows, columns = np.nonzero(linked)
+    while len(rows):
+        lower = rank.copy()
+        np.minimum.at(lower, rows, rank[columns])
+        lower = lower[order[lower]]  # follow what the smaller one has reached
+        if (lower == rank).all():
+            break
+        rank = lower
+    return ids[order[rank]]

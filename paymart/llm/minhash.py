@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.components import components
+from paymart.llm.components import components, nearest_linked
 from paymart.llm.scratch import Scratch
 from paymart.llm.text import blocks, lists, mix, word_hashes
 
-#: Rounds in which a table's smallest document meets the others before all remaining pairs do.
-LEADER_ROUNDS = 2
+#: Documents on each side of one comparison task.
+BLOCK = 256
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -113,6 +113,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def _links_within(table: pa.Table, percent: int) -> pa.Table:
+    """Links among the documents of two blocks, as few as keep the groups that they form."""
+    ids, sets = table["id"].to_numpy(), table["shingles"].combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    row = np.repeat(np.arange(len(ids)), sizes)
+    _, column, seen = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = seen > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(ids), len(ids)), np.float32)  # exact: sets have far fewer than 2**24 shingles
+    for low in range(0, int(common.sum()), 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        part = np.zeros((len(ids), 4096), np.float32)
+        part[row[a:b], column[a:b] - low] = 1
+        both += part @ part.T
+    both = both.astype(np.int64)
+    first = nearest_linked(100 * both >= percent * (sizes[:, None] + sizes[None, :] - both), ids)
+    return pa.table({"a": ids, "b": first}).filter(pa.array(ids != first))
+
+
+def _all_links(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare all documents of each cluster (id, cluster), block against block."""
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (clusters.join(blocks, "cluster")
+             .withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("id", "cluster", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high")))
+    return dealt.join(sets, "id").groupBy("cluster", "low", "high").applyInArrow(
+        lambda table: _links_within(table, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
                     size: int = 3, percent: int = 85, bands: int = 9, rows: int = 3) -> DataFrame:
     """The near-duplicate group of every document.
@@ -125,11 +157,10 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
     included) and kept (whether that is its own).
 
     Documents with equal sets count as one throughout.  With the defaults, a pair at exactly
-    85 % shares a key with a probability of 0.9996, a pair at 90 % of 0.99998.  In each table the
-    smallest document meets all others first; after that only documents of one table that are
-    still in different groups are compared pair by pair.
+    85 % shares a key with a probability of 0.9996, a pair at 90 % of 0.99998.  The smallest
+    document of each table first meets the others.  Tables whose documents are then still in
+    different groups are compared in full, in blocks, without writing out pairs.
     """
-    spark = docs.sparkSession
     signed = scratch.write(signatures(docs, id_col, text_col, size, bands, rows), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first"))
     classes = scratch.write(signed.select("id", "set_a", "set_b", "n_shingles").join(
@@ -139,35 +170,23 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
     keys = scratch.write(_shared_keys(distinct, bands), "keys")
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1").drop("n")
     keys = scratch.write(keys.join(shared, "key"), "shared")
-    candidates = keys.select("id").distinct()
-    sets = scratch.write(shingle_sets(docs.join(candidates.withColumnRenamed("id", id_col), id_col, "left_semi"),
-                                      id_col, text_col, size), "sets")
-
-    links = spark.createDataFrame([], "a long, b long")
-    groups = None
-    for step in range(LEADER_ROUNDS + 1):
-        left = keys if groups is None else keys.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
-        if groups is not None:
-            open_keys = left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-            left = left.join(open_keys, "key")
-        if step == 0:
-            pairs = left.select(F.col("leader").alias("a"), F.col("id").alias("b")).where("a < b")
-        elif step < LEADER_ROUNDS:
-            # The member of another group that is smallest leads this time.
-            second = left.where("group > low").groupBy("key").agg(F.min(F.struct("id", "group")).alias("next"))
-            pairs = left.join(second, "key").where("group <> next.group").select(
-                F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b"))
-        else:
-            other = left.select("key", F.col("id").alias("b"), F.col("group").alias("other"))
-            pairs = left.select("key", F.col("id").alias("a"), "group").join(other, "key").where(
-                "a < b and group <> other").select("a", "b")
-        found = scratch.write(_confirmed(pairs.distinct(), sets, percent), f"links-{step}")
-        links = links.unionByName(found)
-        if step and not found.head(1):
-            continue
-        groups = components(links, scratch, f"groups-{step}")
-
-    groups = groups.withColumnRenamed("id", "first")
+    scratch.drop("keys")
+    candidates = keys.select(F.col("id").alias(id_col)).distinct()
+    sets = scratch.write(shingle_sets(docs.join(candidates, id_col, "left_semi"), id_col, text_col, size), "sets")
+
+    led = keys.select(F.col("leader").alias("a"), F.col("id").alias("b")).where("a < b").distinct()
+    links = scratch.write(_confirmed(led, sets, percent), "links")
+    groups = components(links, scratch, "groups")
+
+    grouped = keys.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+    # In a table of two the leader has met the other one already.
+    unsettled = keys.join(mixed.where("low < high and n > 2").select("key"), "key")
+    near = components(unsettled.select(F.col("leader").alias("a"), F.col("id").alias("b")), scratch, "clusters")
+    clusters = near.select("id", F.col("component_id").alias("cluster")).unionByName(
+        near.select(F.col("component_id").alias("id"), F.col("component_id").alias("cluster")).distinct())
+    more = scratch.write(_all_links(clusters, sets, percent), "more-links")
+    groups = components(links.unionByName(more), scratch, "all-groups").withColumnRenamed("id", "first")
     return (signed.select("id", "n_shingles").join(classes, "id", "left").join(groups, "first", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "first", "id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
