@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import minhash, packing, quality, repeats
+from paymart.llm import minhash, packing, quality, repeats, vectors
 from paymart.llm.scratch import Scratch
 
 
@@ -58,3 +58,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.98 or more, linked and grouped."""
+    return vectors.near_duplicates(table(spark, folder, "embeddings"), Scratch(spark, "vectors"))
