@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import minhash, packing, quality, repeats, vectors
+from paymart.llm import minhash, packing, pieces, quality, repeats, urls, vectors
 from paymart.llm.scratch import Scratch
 
 
@@ -63,3 +63,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of equal label with a cosine of 0.98 or more, linked and grouped."""
     return vectors.near_duplicates(table(spark, folder, "embeddings"), Scratch(spark, "vectors"))
+
+
+#: Hosts and paths to keep out of the crawl, and exceptions.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, by rules on their URLs and else by likeness to URLs that rules decide."""
+    return urls.judge(table(spark, folder, "pages"), Scratch(spark, "urls"), URL_RULES)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each document and the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(table(spark, folder, "documents"), model)
+    # Decoding keeps the list as its key, so that ids and text come from one pass.
+    both = pieces.decode(encoded.select(F.struct("doc_id", "ids").alias("own"), "ids"), model, "own")
+    return both.select("own.doc_id", "own.ids", "text")
