@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Words whose ids a worker keeps; it starts afresh when there are more.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 MARK = "▁"
 
 
@@ -40,26 +40,53 @@ class _Model:
         value = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()}
         self.values = [value.get(i, b"") for i in ids]
         self.words: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.edges: dict[str, tuple[list[str], list[str]] | None] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by merging the best-scored neighbours first."""
+    def merged(self, text: str) -> tuple[list[str], list[str], list[str]]:
+        """The pieces of a short text by merging the best-scored neighbours first, and what
+        stood first and last in it on the way."""
         parts = list(text)
+        first, last = parts[:1], parts[-1:]
         while True:
             best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores), default=None)
             if best is None:
-                return parts
+                return parts, first, last
             i = -best[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            if i == 0:
+                first.append(parts[0])
+            if i == len(parts) - 1:
+                last.append(parts[-1])
+
+    def ends(self, piece: str) -> tuple[list[str], list[str]] | None:
+        """What stands first and last while a piece is merged; None if its own text gives other pieces."""
+        if piece not in self.edges:
+            parts, first, last = self.merged(piece)
+            self.edges[piece] = (first, last) if len(parts) == 1 else None
+        return self.edges[piece]
 
     def follows(self, before: str, piece: str) -> bool:
-        known = self.apart.get((before, piece))
-        if known is None:
-            known = self.apart[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return known
+        """Whether two pieces stay apart: at no time is merging across their border the best step."""
+        if before[-2:] == MARK + MARK or piece[:2] == MARK + MARK:  # runs of marks share one score
+            return self.merged(before + piece)[0] == [before, piece]
+        left, right, scores = self.edges[before][1], self.edges[piece][0], self.scores
+        i = j = 0
+        while True:
+            across = scores.get(left[i] + right[j])
+            one = scores[left[i + 1]] if i + 1 < len(left) else None
+            two = scores[right[j + 1]] if j + 1 < len(right) else None
+            if across is not None and (one is None or across > one) and (two is None or across >= two):
+                return False
+            if one is not None and (two is None or one >= two):
+                i += 1
+            elif two is not None:
+                j += 1
+            else:
+                return True
 
     def learn(self, words: list[str]) -> None:
         """Encode words, in sorted order."""
+        ids = self.ids
         last, previous = [""], ""  # the last piece of each prefix of the word before
         for word in words:
             shared = 0
@@ -71,7 +98,7 @@ class _Model:
             for end in range(shared + 1, len(word) + 1):
                 for begin in range(max(0, end - self.longest), end):
                     piece = word[begin:end]
-                    if (end - begin == 1 or piece in self.ids) and self.follows("", piece) and (begin == 0 or self.follows(last[begin], piece)):
+                    if (piece in ids or end - begin == 1) and self.ends(piece) and (begin == 0 or self.follows(last[begin], piece)):
                         last.append(piece)
                         break
             previous, pieces, end = word, [], len(word)
@@ -116,8 +143,6 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                 texts = [_marked(t) if t else [] for t in batch.column(1).to_pylist()]
                 if len(own.words) > KEPT_WORDS:
                     own.words.clear()
-                if len(own.apart) > KEPT_WORDS:
-                    own.apart.clear()
                 own.learn(sorted({w for words in texts for w in words if w not in own.words}))
                 ids = [b"".join(map(own.words.__getitem__, words)) for words in texts]
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
@@ -137,7 +162,8 @@ def decode(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = _model(model).values
         for batch in batches:
-            texts = [b"".join(map(values.__getitem__, x or ())).decode("utf-8", "replace") for x in batch.column(1).to_pylist()]
+            texts = [b"".join(map(values.__getitem__, x.values.to_numpy().tolist() if x.is_valid else ())).decode("utf-8", "replace")
+                     for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t[1:] if t[:1] == " " else t for t in texts], pa.string())], names=[id_col, "text"])
 
     return encoded.select(id_col, ids_col).mapInArrow(run, f"`{id_col}` {kind}, text string")

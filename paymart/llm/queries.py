@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import minhash, packing, pieces, quality, repeats, urls, vectors
+from paymart.llm import licences, minhash, packing, pieces, quality, repeats, urls, vectors
 from paymart.llm.scratch import Scratch
 
 
@@ -81,3 +81,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     # Decoding keeps the list as its key, so that ids and text come from one pass.
     both = pieces.decode(encoded.select(F.struct("doc_id", "ids").alias("own"), "ids"), model, "own")
     return both.select("own.doc_id", "own.ids", "text")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices that each document holds."""
+    return licences.scan(table(spark, folder, "documents"))
