@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import licences, minhash, packing, pieces, quality, repeats, urls, vectors
+from paymart.llm import hmm, licences, minhash, packing, pieces, quality, repeats, urls, vectors
 from paymart.llm.scratch import Scratch
 
 
@@ -86,3 +86,10 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices that each document holds."""
     return licences.scan(table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document; a seventh of them is never learnt from."""
+    docs = table(spark, folder, "documents")
+    scored = hmm.score(docs, docs.where(_remainder(7) != 2), Scratch(spark, "hmm"))
+    return scored.withColumn("held_out", _remainder(7) == 2)
