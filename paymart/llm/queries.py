@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import hmm, licences, minhash, packing, pieces, quality, repeats, urls, vectors
+from paymart.llm import hmm, licences, minhash, packing, pieces, quality, repeats, urls, vectors, winnowing
 from paymart.llm.scratch import Scratch
 
 
@@ -93,3 +93,23 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scored = hmm.score(docs, docs.where(_remainder(7) != 2), Scratch(spark, "hmm"))
     return scored.withColumn("held_out", _remainder(7) == 2)
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each document's fingerprint is to that of an edited copy and of the next document.
+
+    The copy's second half is replaced by the beginning of the next document, in descending
+    order of ids.
+    """
+    own = winnowing.fingerprints(table(spark, folder, "documents"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = winnowing.with_next(own, ["text", "fingerprint"]).withColumn(
+        "edited", F.concat(F.left("text", F.length("text") - half), F.left("next_text", half)))
+    edited = edited.select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited", "fingerprint",
+                           "next_fingerprint", winnowing.grams(F.col("edited")).alias("hashed"))
+    edited = edited.withColumn("edited_fingerprint", winnowing.winnow(F.col("hashed")))
+    sets = edited.withColumns({f"{c}_hashes": winnowing.hashes(F.col(f"{c}fingerprint")) for c in ("", "edited_", "next_")})
+    shown = lambda c: F.concat_ws(" ", F.transform(c, F.hex)).alias(c)
+    return sets.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), shown("fingerprint"), shown("edited_fingerprint"),
+                       winnowing.likeness(F.col("_hashes"), F.col("edited__hashes")).alias("near_edited"),
+                       winnowing.likeness(F.col("_hashes"), F.col("next__hashes")).alias("near_next"))
