@@ -8,16 +8,18 @@ buckets with two or more suffixes are looked into:
 
 * The consecutive stretches that chose one position form a segment.  If all bytes of a
   segment occur earlier, all its stretches repeat.
-* Where segments agree at the sampled position but differ further out, as at the edges of a
-  repeated passage, their stretches are compared one by one.
+* Segments that agree in the bytes that all their stretches share, but differ further out,
+  as at the edges of a repeated passage, are cut into shorter ones, in the end into single
+  stretches.
 
-Both steps compare 64-bit hashes of whole spans by plain aggregation, so a passage that a
+Every step compares 64-bit hashes of whole spans by plain aggregation, so a passage that a
 third of all documents share is counted before it is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from paymart.llm.text import blocks, running, span_hash
 
 #: Bytes hashed at a sampled position.
 GRAM = 28
+#: Stretches in a segment after each cut.
+PARTS = (10, 1)
 _PLACE_BITS = 27
 
 
@@ -42,12 +46,11 @@ def _lowest(values: np.ndarray, window: int) -> np.ndarray:
 
 
 def _segments(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text, first stretch, number of stretches, bucket and content hash of each segment."""
+    """Text, first stretch, number of stretches and distance to the sampled position of each segment."""
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    sums = running(data)
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     at = np.arange(len(data) - GRAM + 1)
-    grams = span_hash(sums, at, at + GRAM)
+    grams = span_hash(running(data), at, at + GRAM)
     places = np.uint64((1 << _PLACE_BITS) - 1)
     # The lowest hash of a stretch; of equal ones the rightmost.
     chosen = _lowest((grams & ~places) | (places - (at.astype(np.uint64) & places)), length - GRAM + 1)
@@ -63,46 +66,62 @@ def _segments(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.nd
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
     begin = starts[first]
-    anchor = (places - (chosen[first] & places)).astype(np.int64)
-    anchor += (begin - anchor + places.astype(np.int64)) >> _PLACE_BITS << _PLACE_BITS  # in texts beyond 2**27 bytes
-    return text[first], begin - offsets[text[first]], count, grams[anchor].view(np.int64), \
-        span_hash(sums, begin, begin + count + length - 1).view(np.int64)
+    sampled = (places - (chosen[first] & places)).astype(np.int64)
+    return text[first], begin - offsets[text[first]], count, (sampled - begin) & int(places)
 
 
-def segments(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, start, count, bucket, content) of every segment of every text."""
-    kind = dict(docs.dtypes)[id_col]
+def _parts(start: np.ndarray, count: np.ndarray, ahead: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Cut segments where the distance to their sampled position passes a multiple of `size`.
+
+    Returns each part's segment, start, count and distance.  Equal stretches come to lie in
+    parts at equal distances, wherever their segments begin.
+    """
+    pieces = ahead // size - (ahead - count + 1) // size + 1
+    segment = np.repeat(np.arange(len(start)), pieces)
+    number = np.arange(len(segment)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    top = ahead[segment] // size - number
+    high, low = np.minimum(ahead[segment], top * size + size - 1), np.maximum((ahead - count + 1)[segment], top * size)
+    return segment, start[segment] + ahead[segment] - high, high - low + 1, high
+
+
+_FIELDS = "start long, count long, ahead long, core long, content long"
+
+
+def _described(ids: pa.Array, sums: np.ndarray, begin: np.ndarray, start: np.ndarray, count: np.ndarray,
+               ahead: np.ndarray, size: int, length: int) -> pa.RecordBatch:
+    """Segments with a hash of the bytes that all stretches of a whole part share, and one of all their own bytes."""
+    core, own = begin + start + ahead - ahead // size * size, begin + start
+    return pa.RecordBatch.from_arrays(
+        [ids, *map(pa.array, (start, count, ahead, span_hash(sums, core, core + length - size + 1).view(np.int64),
+                              span_hash(sums, own, own + count + length - 1).view(np.int64)))],
+        names=["id", "start", "count", "ahead", "core", "content"])
+
+
+def segments(texts: DataFrame, length: int) -> DataFrame:
+    """The segments of every text of (id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, offsets, data in blocks(batch.column(1)):
-                text, *rest = _segments(offsets, data, length)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows.start + text)), *map(pa.array, rest)],
-                    names=["id", "start", "count", "bucket", "content"])
+                text, *found = _segments(offsets, data, length)
+                yield _described(batch.column(0).take(pa.array(rows.start + text)), running(data), offsets[text], *found, length - GRAM + 1, length)
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, start long, count long, bucket long, content long")
+    return texts.mapInArrow(run, "id long, " + _FIELDS)
 
 
-def _stretches(edges: DataFrame, length: int) -> DataFrame:
-    """(id, start, content) of each stretch in the given segments of (id, text, spans)."""
+def shorter_segments(texts: DataFrame, size: int, length: int) -> DataFrame:
+    """The given segments of (id, text, spans), cut into parts of `size` stretches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column(2)
             for rows, offsets, data in blocks(batch.column(1)):
-                own = spans.slice(rows.start, rows.stop - rows.start)
+                own = batch.column(2).slice(rows.start, rows.stop - rows.start)
                 flat = own.flatten()
-                start, count = (flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-                text = np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy()))
-                text = np.repeat(text, count)
-                start = np.repeat(start, count) + np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-                at = start + offsets[text]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows.start + text)), pa.array(start),
-                     pa.array(span_hash(running(data), at, at + length).view(np.int64))], names=["id", "start", "content"])
+                segment, *found = _parts(*(flat.field(i).to_numpy(zero_copy_only=False) for i in range(3)), size)
+                text = np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy()))[segment]
+                yield _described(batch.column(0).take(pa.array(rows.start + text)), running(data), offsets[text], *found, size, length)
 
-    return edges.select("id", "text", "spans").mapInArrow(run, "id long, start long, content long")
+    return texts.select("id", "text", "spans").mapInArrow(run, "id long, " + _FIELDS)
 
 
 def _without(spans: np.ndarray, text: bytes) -> tuple[list[tuple[int, int]], bytes]:
@@ -153,27 +172,28 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = 100, id_col:
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    all_segments = scratch.write(segments(docs, length, id_col, text_col), "segments")
-    low, high, last = all_segments.agg(F.min("id"), F.max("id"), F.max(F.col("start") + F.col("count"))).first()
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    found = scratch.write(segments(texts, length), "segments-0")
+    low, high, last = found.agg(F.min("id"), F.max("id"), F.max(F.col("start") + F.col("count"))).first()
     bits = int(last or 1).bit_length()
     kind = "long" if max(abs(low or 0), abs(high or 0)).bit_length() + bits < 63 else "decimal(38,0)"
-
-    busy = all_segments.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    shared = scratch.write(all_segments.join(busy, "bucket").withColumn("place", _place(kind, bits)), "shared")
-    scratch.drop("segments")
-    first = scratch.write(shared.groupBy("content", "bucket").agg(F.min("place").alias("first")), "first")
-    whole = shared.join(first, ["content", "bucket"]).where("place > first").select(
-        "id", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end"))
-
-    mixed = first.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    edges = (shared.join(first.join(mixed, "bucket").select("content", "bucket", F.col("first").alias("place")),
-                         ["content", "bucket", "place"], "left_semi")
-             .groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans")))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    stretches = scratch.write(_stretches(texts.join(edges, "id"), length).withColumn("place", _place(kind, bits)), "stretches")
-    earliest = stretches.groupBy("content").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    single = stretches.join(earliest, "content").where("place > first").select("id", "start", (F.col("start") + length).alias("end"))
-
-    spans = scratch.write(whole.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+    repeated = []
+    for step, size in enumerate((*PARTS, 0)):
+        busy = scratch.write(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), f"busy-{step}")
+        shared = scratch.write(found.join(busy, "core").withColumn("place", _place(kind, bits)), f"shared-{step}")
+        scratch.drop(f"segments-{step}", f"busy-{step}")
+        first = scratch.write(shared.groupBy("content", "core").agg(F.min("place").alias("first")), f"first-{step}")
+        repeated.append(scratch.write(shared.join(first, ["content", "core"]).where("place > first").select(
+            "id", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end")), f"repeated-{step}"))
+        if size:
+            mixed = first.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+            edges = (shared.join(first.join(mixed, "core").select("content", "core", F.col("first").alias("place")),
+                                 ["content", "core", "place"], "left_semi")
+                     .groupBy("id").agg(F.collect_list(F.struct("start", "count", "ahead")).alias("spans")))
+            found = scratch.write(shorter_segments(texts.join(edges, "id"), size, length), f"segments-{step + 1}")
+        scratch.drop(f"shared-{step}", f"first-{step}")
+
+    spans = scratch.write(reduce(DataFrame.unionByName, repeated).groupBy("id").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     return texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
         lambda batches: _cut(batches, whole_characters), "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary")
