@@ -181,7 +181,11 @@ def score(docs: DataFrame, learn: DataFrame, scratch: Scratch, id_col: str = "do
     mass = np.ones(CLASSES + 1)  # one more than each class's count and distinct words, for unseen words
     sums = counts.groupBy(group.alias("class")).agg((F.sum("count") + F.count("*")).alias("mass")).toPandas()
     mass[sums["class"].astype(int)] += sums["mass"]
-    head = counts.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toPandas().sort_values("word")
+    # Words by the rounded logarithm of their counts: a few thousand rows at most.
+    size = F.round(F.log("count"), 2)
+    sizes = counts.groupBy(size.alias("size")).agg(F.count("*").alias("n")).toPandas().sort_values("size", ascending=False)
+    often = sizes["size"][sizes["n"].cumsum() <= HEAD_WORDS]
+    head = counts.where(size >= float(often.min()) if len(often) else F.lit(False)).toPandas().sort_values("word")
     shared = scratch.spark.sparkContext.broadcast(
         (_train(learn, states, passes), np.log10(mass), head["word"].to_numpy(np.int64), head["count"].to_numpy(np.int64)))
     kind = dict(docs.dtypes)[id_col]

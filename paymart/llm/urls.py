@@ -114,6 +114,7 @@ def judge(pages: DataFrame, scratch: Scratch, rules: dict[str, str], id_col: str
     if len(seen) and seen["good"].sum() and seen["bad"].sum() and counts.any(axis=1).all():
         seen = seen.sort_values("score")
         below_good, below_bad = seen["good"].cumsum() / seen["good"].sum(), seen["bad"].cumsum() / seen["bad"].sum()
-        threshold = float(seen["score"].iloc[int(np.argmax(below_bad.to_numpy() - below_good.to_numpy()))]) + 0.005
+        at = int(np.argmax(below_bad.to_numpy() - below_good.to_numpy()))
+        threshold = float(seen["score"].iloc[at:at + 2].mean())  # halfway to the next score
     verdict = F.coalesce("ruled", F.when(F.col("score") > F.lit(threshold), "allow").otherwise("block"))
     return scored.select(id_col, "host", "path", "rule", verdict.alias("verdict"), "score")
