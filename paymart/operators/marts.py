@@ -194,7 +194,7 @@ def mart_virtual_card_lifecycle(lifecycle: DataFrame, dim: DataFrame) -> DataFra
         F.count_if(F.col("final_status") == "expired").alias("expired_count"),
         F.count_if(F.col("final_status") == "chargebacked").alias("chargebacked_count"),
         F.count_if(F.col("invoice_had_reissue") & original).alias("__reissued_originals"),
-        F.sum("capture_micros").cast("decimal(38,0)").alias("__micros_sum"),
+        F.sum(F.col("capture_micros").cast("decimal(28,0)")).alias("__micros_sum"),
         F.count("capture_micros").alias("__micros_n"),
         F.sum(F.when(is_captured, F.col("amount"))).alias("gmv_captured"),
         F.sum(F.when(is_captured, F.col("interchange_fee"))).alias("total_interchange_fees"),

@@ -97,7 +97,7 @@ def missing_parents(child: DataFrame, child_id: str, key: str, parent: DataFrame
     """Child rows whose reference is null or matches no parent key.  Null references are
     violations by definition and are taken by a filter, so they never meet in one join
     partition; only set references go through the anti join."""
-    parents = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
+    parents = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull())
     unset = child.filter(F.col(key).isNull())
     unmatched = child.filter(F.col(key).isNotNull()).join(parents, key, "left_anti")
     return unset.unionByName(unmatched.select(*unset.columns)).select(
@@ -250,7 +250,7 @@ def dq_schema_contract(tables: dict[str, DataFrame], models: dict[str, DataFrame
         if name in models:
             frames.append(_unique_rule(models[name], name, key))
     for child, column, parent, parent_key in REFERENCES:
-        parents = tables[parent].select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull()).distinct()
+        parents = tables[parent].select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull())
         orphans = tables[child].filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
         frames.append(orphans.agg(
             F.lit(child).alias("table_name"), F.lit("reference").alias("rule"),

@@ -64,7 +64,7 @@ def clustered_write(spark: SparkSession, location: str) -> DataFrame:
     events = scan(spark, location, "raw_payment_events")
     target = job_location(spark, "clustered_write", location)
     return sinks.clustered_write(
-        events, "paymart_clustered_payment_events", target,
+        events, "paymart_events_" + target.rsplit("/", 1)[-1], target,
         partition_by="event_month", partition_expr=F.date_format("event_ts", "yyyy-MM"),
         bucket_by="invoice_id", sort_by="event_ts",
     )

@@ -95,9 +95,8 @@ def bulk_append(df: DataFrame, location: str, columns: Sequence[str] | None = No
             schema = spark.read.parquet(location).schema
         except AnalysisException:
             schema = df.select(*(columns or df.columns)).schema
-    if columns is not None:
-        schema = T.StructType([f for f in schema.fields if f.name in set(columns)])
-    aligned = _aligned(df, schema)
+    # Files always carry every column of the table: readers take its schema from any one file.
+    aligned = _aligned(df if columns is None else df.select(*columns), schema)
     if aligned.isEmpty():
         return
     aligned.write.mode("append").parquet(location)
@@ -114,6 +113,9 @@ def clustered_write(df: DataFrame, table: str, location: str, partition_by: str
     spark = df.sparkSession
     columns = df.columns
     laid_out = df if partition_expr is None else df.withColumn(partition_by, partition_expr)
+    # One task, and so one file, for each bucket of each partition.
+    bucket = F.pmod(F.hash(bucket_by), F.lit(buckets))
+    laid_out = laid_out.repartition(*([partition_by] if partition_by is not None else []), bucket)
     writer = laid_out.write.mode("overwrite").option("path", location).format("parquet")
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)

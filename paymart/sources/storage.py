@@ -35,10 +35,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_location(spark: SparkSession, job: str, *keys: str) -> str:
-    """A stable folder for one job over one input: reruns over the same input land in the
-    same place, so they replace rather than pile up."""
+    """A stable folder for one job over one input, beneath the session's warehouse folder.
+
+    Reruns over the same input land in the same place, in later sessions too, so they replace
+    rather than pile up.  (A session's checkpoint folder gets a new name each time.)"""
     digest = hashlib.sha1("|".join(keys).encode("utf-8")).hexdigest()[:16]
-    return _join(shared_root(spark), "paymart", job, digest)
+    return _join(spark.conf.get("spark.sql.warehouse.dir"), "_paymart", job, digest)
 
 
 def run_location(spark: SparkSession, job: str) -> str:
