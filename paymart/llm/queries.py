@@ -101,9 +101,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The copy's second half is replaced by the beginning of the next document, in descending
     order of ids.
     """
-    own = winnowing.fingerprints(table(spark, folder, "documents"))
+    own = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = winnowing.with_next(own, ["text", "fingerprint"]).withColumn(
+    edited = winnowing.with_next(own, ["text", "fingerprint"], derive=winnowing.add_fingerprint).withColumn(
         "edited", F.concat(F.left("text", F.length("text") - half), F.left("next_text", half)))
     edited = edited.select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited", "fingerprint",
                            "next_fingerprint", winnowing.grams(F.col("edited")).alias("hashed"))

@@ -7,6 +7,8 @@ GRAM + WINDOW - 1 words in a row share a fingerprint entry, and its positions sa
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,31 +46,37 @@ def likeness(one: Column, two: Column) -> Column:
     return F.coalesce(F.try_divide(both.cast("double"), F.size(one) + F.size(two) - both), F.lit(1.0))
 
 
-def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", most_blocks: int = 1_000_000) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", most_blocks: int = 1_000_000,
+              derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add next_<column> of the document with the next smaller id; after the last comes the first.
 
     Ids are longs, never null and unique.  Documents are dealt into blocks of neighbouring ids, and
     each block gets a copy of the one document that follows its last, so no task sees more
-    than a block.
+    than a block.  `derive` adds columns that are costly to compute; it sees each document once,
+    and once more if it is copied.
     """
     low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
     if low is None:
-        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+        return derive(docs).select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     width = max(256, (high - low) // most_blocks + 1)
     block = F.floor((F.col(id_col) - low) / width).cast("long")
     tops = docs.select(block.alias("block"), id_col).groupBy("block").agg(F.max(id_col).alias("top"))
-    # One row for each block, most_blocks at most.
-    follows = tops.select("block", F.coalesce(F.lag("top").over(Window.orderBy("block")), F.lit(high)).alias(id_col))
+    # One row for each block, most_blocks at most, so it is safe to broadcast.
+    follows = F.broadcast(tops.select("block", F.coalesce(F.lag("top").over(Window.orderBy("block")), F.lit(high)).alias(id_col)))
     copies = docs.join(follows, id_col).select(*docs.columns, "block", F.lit(True).alias("copy"))
     inside = Window.partitionBy("block").orderBy("copy", F.desc(id_col))
-    return (docs.select("*", block.alias("block"), F.lit(False).alias("copy")).unionByName(copies)
+    return (derive(docs.select("*", block.alias("block"), F.lit(False).alias("copy")).unionByName(copies))
             .select("*", *[F.lead(c).over(inside).alias(f"next_{c}") for c in columns]).where(~F.col("copy")).drop("block", "copy"))
 
 
+def add_fingerprint(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows with the fingerprint of their whole text, as column fingerprint."""
+    return docs.withColumn("hashed", grams(F.col(text_col))).withColumn("fingerprint", winnow(F.col("hashed"))).drop("hashed")
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, text and fingerprint of every whole text; null is an empty text.
 
     Empty and blank texts have an empty fingerprint; equal texts have equal ones.
     """
-    hashed = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("hashed", grams(F.col("text")))
-    return hashed.select(id_col, "text", winnow(F.col("hashed")).alias("fingerprint"))
+    return add_fingerprint(docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text")))
