@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators import approx, facts, marts, pricing, quality, repairs, reports, staging
+from paymart.operators import approx, facts, marts, pricing, quality, repairs, reports, risk, staging
 from paymart.operators.dimensions import dim_smb as build_dim_smb
 from paymart.plans import warehouse as wh
 from paymart.sources import sinks
@@ -264,6 +264,15 @@ def account_scorecard(spark: SparkSession, location: str) -> DataFrame:
     return reports.account_scorecard(staging.stg_smbs(raw.smbs), _fct_invoices(raw), _lifecycle(raw), _exceptions(raw))
 
 
+def payer_concentration(spark: SparkSession, location: str) -> DataFrame:
+    return risk.payer_concentration(_fct_invoices(_raw(spark, location)))
+
+
+def decline_reason_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return risk.decline_reason_breakdown(_lifecycle(raw), staging.stg_smbs(raw.smbs))
+
+
 def approx_capture_hours_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_capture_hours_quantiles(_cards(_raw(spark, location)))
 
