@@ -21,7 +21,8 @@ from paymart.functions.exprs import (
     month_start,
     rounded_ratio,
 )
-from paymart.functions.ranking import middle_values, with_global_position
+from paymart.functions.ranking import group_middle_values
+from paymart.sources.storage import shared_root
 
 AS_OF = dt.date(2026, 3, 31)
 MAX_OFFSET = 17
@@ -168,21 +169,28 @@ def card_network_assign(lifecycle: DataFrame, dim: DataFrame) -> DataFrame:
 CARD_MART_KEYS = ("issue_month", "industry", "card_network")
 
 
+def card_outcomes(lifecycle: DataFrame, dim: DataFrame) -> DataFrame:
+    """Original cards and first-time successes per issue month, industry and network: the
+    counts of the card mart alone, for reports that need no median."""
+    return assigned_cards(lifecycle, dim).groupBy(*CARD_MART_KEYS).agg(
+        F.count_if(~F.col("is_reissued_vc")).alias("original_vcs"),
+        F.count_if(F.col("was_first_time_success")).alias("first_time_successes"),
+    )
+
+
 def mart_virtual_card_lifecycle(lifecycle: DataFrame, dim: DataFrame) -> DataFrame:
     """Card measures per issue month, industry and network: counts, first-time success and
     reissue rates over original cards, mean and exact interpolated median hours to capture
     (any status with a capture), and GMV, fees and mean amount of captured cards
     (charge-backs excluded; null when there are none)."""
     keys = list(CARD_MART_KEYS)
+    # Written once, so that the measures and the median do not aggregate the events twice.
+    # Only the median sorts, and only captured cards with their keys and times.
+    shared_root(lifecycle.sparkSession)
     cards = assigned_cards(lifecycle, dim).select(
         *CARD_MART_KEYS, "is_reissued_vc", "was_first_time_success", "final_status",
         "invoice_had_reissue", "capture_micros", "amount", "interchange_fee",
-    )
-    # Cards numbered in (group, hours) order by a range-partitioned sort: the median reads
-    # each group's middle positions, and the measures come from the same checkpointed rows.
-    cards = with_global_position(
-        cards, [*keys, F.col("capture_micros").asc_nulls_last()], "__pos"
-    )
+    ).checkpoint()
     original = ~F.col("is_reissued_vc")
     is_captured = F.col("final_status") == "captured"
     measures = cards.groupBy(*keys).agg(
@@ -200,7 +208,7 @@ def mart_virtual_card_lifecycle(lifecycle: DataFrame, dim: DataFrame) -> DataFra
         F.sum(F.when(is_captured, F.col("interchange_fee"))).alias("total_interchange_fees"),
         F.count(F.when(is_captured, F.col("amount"))).alias("__amount_n"),
     )
-    middles = middle_values(cards, keys, "capture_micros", "__pos", "__lo", "__hi")
+    middles = group_middle_values(cards, keys, "capture_micros", "__lo", "__hi")
     cond = [measures[k].eqNullSafe(middles[k]) for k in keys]
     joined = measures.join(middles, cond, "left").select(measures["*"], "__lo", "__hi")
     per_hour = F.lit(MICROS_PER_HOUR).cast("decimal(38,0)")

@@ -92,14 +92,19 @@ def dq_unique(smbs: DataFrame, events: DataFrame, invoices: DataFrame) -> DataFr
     ])
 
 
+def unmatched_references(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Child rows whose reference is set and matches no parent key."""
+    parents = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull())
+    return child.filter(F.col(key).isNotNull()).join(parents, key, "left_anti")
+
+
 def missing_parents(child: DataFrame, child_id: str, key: str, parent: DataFrame,
                     parent_key: str, relation: str) -> DataFrame:
     """Child rows whose reference is null or matches no parent key.  Null references are
     violations by definition and are taken by a filter, so they never meet in one join
     partition; only set references go through the anti join."""
-    parents = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull())
     unset = child.filter(F.col(key).isNull())
-    unmatched = child.filter(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    unmatched = unmatched_references(child, key, parent, parent_key)
     return unset.unionByName(unmatched.select(*unset.columns)).select(
         F.lit(relation).alias("relation"),
         F.col(child_id).alias("child_id"),
@@ -250,9 +255,7 @@ def dq_schema_contract(tables: dict[str, DataFrame], models: dict[str, DataFrame
         if name in models:
             frames.append(_unique_rule(models[name], name, key))
     for child, column, parent, parent_key in REFERENCES:
-        parents = tables[parent].select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull())
-        orphans = tables[child].filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
-        frames.append(orphans.agg(
+        frames.append(unmatched_references(tables[child], column, tables[parent], parent_key).agg(
             F.lit(child).alias("table_name"), F.lit("reference").alias("rule"),
             F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("violations"),
         ))
@@ -297,57 +300,58 @@ SUITE_CHECKS = (
 )
 
 
-def _summary(df: DataFrame, check: str, observed: Column, passed: Column) -> DataFrame:
-    return df.agg(observed.cast("long").alias("observed")).select(
-        F.lit(check).alias("check"), "observed"
-    ).withColumn("passed", passed)
-
-
-def _violations(df: DataFrame, check: str) -> DataFrame:
-    return _summary(df, check, F.count(F.lit(1)), F.col("observed") == 0)
+def _measures(df: DataFrame, **measures: Column) -> DataFrame:
+    """One pass over `df`: a row (measure, value) for each aggregate."""
+    counted = df.agg(*[expr.cast("long").alias(name) for name, expr in measures.items()])
+    return counted.select(F.explode(F.create_map(*[x for name in measures for x in (F.lit(name), F.col(name))]))
+                          .alias("measure", "value"))
 
 
 def dq_suite(tables: dict[str, DataFrame], smb_bounds=SMB_BOUNDS,
              event_minimum: int = EVENT_MINIMUM, k: int = SAMPLE_SIZE) -> DataFrame:
     """The fifteen raw-data assertions, one row each with the observed value and whether
-    it passed.  Row-level event rules share one scan of the events."""
-    smbs, events = tables["raw_smbs"], tables["raw_payment_events"]
-    invoices = tables["raw_invoices"]
-    lo, hi = smb_bounds
-    event_rules = events.agg(
-        F.count(F.lit(1)).alias("events_row_count"),
-        _count_if(outside_window()).alias("events_within_window"),
-        _count_if(oversized_fee()).alias("fee_bad_row_count"),
-    )
-    event_rows = event_rules.select(F.explode(F.array(
-        F.struct(F.lit("events_row_count").alias("check"), F.col("events_row_count").alias("observed"),
-                 (F.col("events_row_count") >= event_minimum).alias("passed")),
-        F.struct(F.lit("events_within_window").alias("check"), F.col("events_within_window").alias("observed"),
-                 (F.col("events_within_window") == 0).alias("passed")),
-        F.struct(F.lit("fee_bad_row_count").alias("check"), F.col("fee_bad_row_count").alias("observed"),
-                 (F.col("fee_bad_row_count") == 0).alias("passed")),
-    )).alias("s")).select("s.check", F.col("s.observed").cast("long").alias("observed"), "s.passed")
-    orphans = card_start_flags(events).filter(_is_orphan())
-    non_empty = dq_non_empty(tables)
-    frames = [
-        _summary(smbs, "smbs_row_count", F.count(F.lit(1)),
-                 (F.col("observed") >= lo) & (F.col("observed") <= hi)),
-        event_rows,
-        _summary(non_empty, "all_tables_non_empty", F.count_if(~F.col("passed")), F.col("observed") == 0),
-        _violations(duplicated_keys(smbs, "raw_smbs", "smb_id"), "smb_id_unique"),
-        _violations(duplicated_keys(events, "raw_payment_events", "event_id"), "event_id_unique"),
-        _violations(duplicated_keys(invoices, "raw_invoices", "invoice_id"), "invoice_id_unique"),
-        _violations(missing_parents(events, "event_id", "invoice_id", invoices, "invoice_id", "e"),
-                    "events_have_invoice"),
-        _violations(missing_parents(invoices, "invoice_id", "smb_id", smbs, "smb_id", "i"),
-                    "invoices_have_smb"),
-        _violations(dq_positive(invoices), "invoice_amount_positive"),
-        _violations(dq_temporal_order(smbs), "activation_after_enrollment"),
-        _violations(dq_fee_offenders(events, k), "fee_within_range"),
-        _violations(orphans.orderBy(F.col("virtual_card_id").asc_nulls_last()).limit(k), "every_card_issued"),
-        _violations(orphans, "orphan_card_count"),
+    it passed.
+
+    The events are read four times: for all rules on single rows, for repeated keys, for
+    cards and for references.  The checks on samples of `k` offenders follow from the counts."""
+    smbs, events, invoices = (tables[t] for t in ("raw_smbs", "raw_payment_events", "raw_invoices"))
+    rows = F.count(F.lit(1))
+    row_rules = {
+        "raw_smbs": {"early_activations": _count_if(F.col("activated_at") < F.col("enrolled_at"))},
+        "raw_payment_events": {
+            "outside_window": _count_if(outside_window()),
+            "oversized_fees": _count_if(oversized_fee()),
+            "events_unset": F.count_if(F.col("invoice_id").isNull()),
+        },
+        "raw_invoices": {
+            "low_amounts": _count_if(F.col("invoice_amount") <= 0),
+            "invoices_unset": F.count_if(F.col("smb_id").isNull()),
+        },
+    }
+    frames = [_measures(df, **{name: rows}, **row_rules.get(name, {})) for name, df in tables.items()]
+    frames += [
+        _measures(duplicated_keys(smbs, "raw_smbs", "smb_id"), repeated_smbs=rows),
+        _measures(duplicated_keys(events, "raw_payment_events", "event_id"), repeated_events=rows),
+        _measures(duplicated_keys(invoices, "raw_invoices", "invoice_id"), repeated_invoices=rows),
+        _measures(unmatched_references(events, "invoice_id", invoices, "invoice_id"), events_unmatched=rows),
+        _measures(unmatched_references(invoices, "smb_id", smbs, "smb_id"), invoices_unmatched=rows),
+        _measures(dq_orphan_cards(events), orphan_cards=rows),
     ]
-    order = {name: i for i, name in enumerate(SUITE_CHECKS)}
-    suite = _union(frames)
-    position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
-    return suite.orderBy(position[F.col("check")]).select("check", "observed", "passed")
+    # Some twenty rows, whatever the size of the tables.
+    measured = _union(frames).agg(F.map_from_entries(F.collect_list(F.struct("measure", "value"))).alias("m"))
+    m = F.col("m")
+    empty = sum((F.when(m[name] == 0, 1).otherwise(0) for name in tables), F.lit(0))
+    observed = dict(zip(SUITE_CHECKS, (
+        m["raw_smbs"], m["raw_payment_events"], empty, m["repeated_smbs"], m["repeated_events"],
+        m["repeated_invoices"], m["events_unset"] + m["events_unmatched"],
+        m["invoices_unset"] + m["invoices_unmatched"], m["low_amounts"], m["early_activations"],
+        m["outside_window"], F.least(m["oversized_fees"], F.lit(k)), m["oversized_fees"],
+        F.least(m["orphan_cards"], F.lit(k)), m["orphan_cards"],
+    ), strict=True))
+    passed = {"smbs_row_count": observed["smbs_row_count"].between(*smb_bounds),
+              "events_row_count": observed["events_row_count"] >= event_minimum}
+    return measured.select(F.explode(F.array(*[
+        F.struct(F.lit(check).alias("check"), value.cast("long").alias("observed"),
+                 passed.get(check, value == 0).alias("passed"))
+        for check, value in observed.items()
+    ])).alias("s")).select("s.*")

@@ -130,14 +130,20 @@ def backfill_churn(smbs: DataFrame, events: DataFrame, idle_days: int = IDLE_DAY
     ).select(*SMB_COLUMNS)
 
 
-def repair_audit(smbs: DataFrame, events: DataFrame) -> DataFrame:
-    """Rows each repair would touch on unrepaired data: changed fee rows, inserted
-    issue events and accounts whose churn time is set."""
+def event_defects(events: DataFrame) -> DataFrame:
+    """Rows that the event repairs would touch: changed fees and inserted issue events."""
     fee = events.agg(F.count_if(F.coalesce(oversized_fee(), F.lit(False))).alias("rows_affected"))
     orphans = orphan_first_events(events).agg(F.count(F.lit(1)).alias("rows_affected"))
+    return fee.select(F.lit("fee_scale").alias("repair"), "rows_affected").unionByName(
+        orphans.select(F.lit("orphan_cards").alias("repair"), "rows_affected"))
+
+
+def churned_accounts(smbs: DataFrame, events: DataFrame) -> DataFrame:
+    """Accounts whose churn time the backfill would set."""
     churn = churn_updates(smbs, events).agg(F.count("new_churned_at").alias("rows_affected"))
-    return (
-        fee.select(F.lit("fee_scale").alias("repair"), "rows_affected")
-        .unionByName(orphans.select(F.lit("orphan_cards").alias("repair"), "rows_affected"))
-        .unionByName(churn.select(F.lit("churn_backfill").alias("repair"), "rows_affected"))
-    )
+    return churn.select(F.lit("churn_backfill").alias("repair"), "rows_affected")
+
+
+def repair_audit(smbs: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows each repair would touch on unrepaired data."""
+    return event_defects(events).unionByName(churned_accounts(smbs, events))

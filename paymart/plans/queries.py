@@ -9,6 +9,7 @@ derived from the input location, and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from paymart.sources.raw import raw_scan as scan
 from paymart.sources.sql import sql_over_models as run_sql
 from paymart.sources.storage import child, job_location, run_location
 
+log = logging.getLogger(__name__)
+
 # The date tenure is measured to when a runner is not given one: the run date.
 TODAY: dt.date | str | None = None
 
@@ -47,10 +50,36 @@ def _exceptions(raw: RawTables) -> DataFrame:
     return marts.mart_reconciliation_exceptions(_fct_invoices(raw), _dim(raw))
 
 
+def _retention(raw: RawTables) -> DataFrame:
+    return marts.mart_smb_cohort_retention(_dim(raw), _fct_invoices(raw))
+
+
+def _economics(raw: RawTables) -> DataFrame:
+    return marts.mart_channel_unit_economics(_dim(raw), _fct_invoices(raw))
+
+
 def _cards(raw: RawTables) -> DataFrame:
     return marts.card_network_assign(_lifecycle(raw), _dim(raw))
 
 
+def _stored(spark: SparkSession, location: str, name: str, model: DataFrame) -> DataFrame:
+    """A model stored in place of its earlier copy and read back, its grain checked."""
+    target = job_location(spark, name, location)
+    if name in wh.GRAIN:
+        return wh.store_keyed(model, target, wh.GRAIN[name])
+    return sinks.read_version(spark, target, sinks.materialize_model(model, target))
+
+
+def _repaired(spark: SparkSession, location: str, job: str, table: DataFrame, touched: DataFrame) -> DataFrame:
+    """A repaired table, stored and read back.  How many rows each repair touches is counted
+    before, stored under `<target>_report` and logged."""
+    target = job_location(spark, job, location)
+    report = f"{target}_report"
+    for row in sinks.read_version(spark, report, sinks.materialize_model(touched, report)).collect():
+        log.info("%s: %s touches %d rows", job, row.repair, row.rows_affected)
+    return sinks.read_version(spark, target, sinks.materialize_model(table, target))
+
+
 # ---------------------------------------------------------------- sources and sinks
 
 def raw_scan(spark: SparkSession, location: str) -> DataFrame:
@@ -122,15 +151,15 @@ def stg_reconciliations(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def dim_smb(spark: SparkSession, location: str) -> DataFrame:
-    return _dim(_raw(spark, location))
+    return _stored(spark, location, "dim_smb", _dim(_raw(spark, location)))
 
 
 def fct_invoices(spark: SparkSession, location: str) -> DataFrame:
-    return _fct_invoices(_raw(spark, location))
+    return _stored(spark, location, "fct_invoices", _fct_invoices(_raw(spark, location)))
 
 
 def fct_payment_lifecycle(spark: SparkSession, location: str) -> DataFrame:
-    return _lifecycle(_raw(spark, location))
+    return _stored(spark, location, "fct_payment_lifecycle", _lifecycle(_raw(spark, location)))
 
 
 def invoice_event_rollup(spark: SparkSession, location: str) -> DataFrame:
@@ -180,32 +209,32 @@ def account_revenue(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def mart_smb_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
-    raw = _raw(spark, location)
-    return marts.mart_smb_cohort_retention(_dim(raw), _fct_invoices(raw))
+    return _stored(spark, location, "mart_smb_cohort_retention", _retention(_raw(spark, location)))
 
 
 def mart_virtual_card_lifecycle(spark: SparkSession, location: str) -> DataFrame:
     raw = _raw(spark, location)
-    return marts.mart_virtual_card_lifecycle(_lifecycle(raw), _dim(raw))
+    mart = marts.mart_virtual_card_lifecycle(_lifecycle(raw), _dim(raw))
+    return _stored(spark, location, "mart_virtual_card_lifecycle", mart)
 
 
 def mart_channel_unit_economics(spark: SparkSession, location: str) -> DataFrame:
-    raw = _raw(spark, location)
-    return marts.mart_channel_unit_economics(_dim(raw), _fct_invoices(raw))
+    return _stored(spark, location, "mart_channel_unit_economics", _economics(_raw(spark, location)))
 
 
 def mart_reconciliation_exceptions(spark: SparkSession, location: str) -> DataFrame:
-    return _exceptions(_raw(spark, location))
+    return _stored(spark, location, "mart_reconciliation_exceptions", _exceptions(_raw(spark, location)))
 
 
 # ---------------------------------------------------------------- reports
 
 def retention_matrix(spark: SparkSession, location: str) -> DataFrame:
-    return reports.retention_matrix(mart_smb_cohort_retention(spark, location))
+    return reports.retention_matrix(_retention(_raw(spark, location)))
 
 
 def success_trend(spark: SparkSession, location: str) -> DataFrame:
-    return reports.success_trend(mart_virtual_card_lifecycle(spark, location))
+    raw = _raw(spark, location)
+    return reports.success_trend(marts.card_outcomes(_lifecycle(raw), _dim(raw)))
 
 
 def monthly_card_volume(spark: SparkSession, location: str) -> DataFrame:
@@ -213,11 +242,11 @@ def monthly_card_volume(spark: SparkSession, location: str) -> DataFrame:
 
 
 def channel_efficiency(spark: SparkSession, location: str) -> DataFrame:
-    return reports.channel_efficiency(mart_channel_unit_economics(spark, location))
+    return reports.channel_efficiency(_economics(_raw(spark, location)))
 
 
 def exception_matrix(spark: SparkSession, location: str) -> DataFrame:
-    return reports.exception_matrix(mart_reconciliation_exceptions(spark, location))
+    return reports.exception_matrix(_exceptions(_raw(spark, location)))
 
 
 def kpi_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -226,15 +255,15 @@ def kpi_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ltv_cac_by_channel(spark: SparkSession, location: str) -> DataFrame:
-    return reports.ltv_cac_by_channel(mart_channel_unit_economics(spark, location))
+    return reports.ltv_cac_by_channel(_economics(_raw(spark, location)))
 
 
 def exception_risk_by_tier(spark: SparkSession, location: str) -> DataFrame:
-    return reports.exception_risk_by_tier(mart_reconciliation_exceptions(spark, location))
+    return reports.exception_risk_by_tier(_exceptions(_raw(spark, location)))
 
 
 def retention_at_offset(spark: SparkSession, location: str) -> DataFrame:
-    return reports.retention_at_offset(mart_smb_cohort_retention(spark, location))
+    return reports.retention_at_offset(_retention(_raw(spark, location)))
 
 
 def retention_point_in_time(spark: SparkSession, location: str) -> DataFrame:
@@ -348,33 +377,30 @@ def dq_suite(spark: SparkSession, location: str) -> DataFrame:
 
 def repair_fee_scale(spark: SparkSession, location: str) -> DataFrame:
     """Events with oversized fees rescaled, written to a new location and read back."""
-    target = job_location(spark, "repair_fee_scale", location)
-    repaired = repairs.repair_fee_scale(scan(spark, location, "raw_payment_events"))
-    version = sinks.materialize_model(repaired, target)
-    return sinks.read_version(spark, target, version)
+    events = scan(spark, location, "raw_payment_events")
+    touched = repairs.event_defects(events).where("repair = 'fee_scale'")
+    return _repaired(spark, location, "repair_fee_scale", repairs.repair_fee_scale(events), touched)
 
 
 def repair_orphan_cards(spark: SparkSession, location: str) -> DataFrame:
     """Events plus synthetic issue events for orphan cards, written to a new location."""
-    target = job_location(spark, "repair_orphan_cards", location)
-    repaired = repairs.repair_orphan_cards(scan(spark, location, "raw_payment_events"))
-    version = sinks.materialize_model(repaired, target)
-    return sinks.read_version(spark, target, version)
+    events = scan(spark, location, "raw_payment_events")
+    touched = repairs.event_defects(events).where("repair = 'orphan_cards'")
+    return _repaired(spark, location, "repair_orphan_cards", repairs.repair_orphan_cards(events), touched)
 
 
 def repair_planted_defects(spark: SparkSession, location: str) -> DataFrame:
-    target = job_location(spark, "repair_planted_defects", location)
-    repaired = repairs.repair_planted_defects(scan(spark, location, "raw_payment_events"))
-    version = sinks.materialize_model(repaired, target)
-    return sinks.read_version(spark, target, version)
+    """Events with both repairs, stored and read back."""
+    events = scan(spark, location, "raw_payment_events")
+    return _repaired(spark, location, "repair_planted_defects", repairs.repair_planted_defects(events),
+                     repairs.event_defects(events))
 
 
 def backfill_churn(spark: SparkSession, location: str) -> DataFrame:
     """Accounts with the churn backfill applied, written in place of a stored copy."""
     raw = _raw(spark, location)
-    target = job_location(spark, "backfill_churn", location)
-    version = sinks.materialize_model(repairs.backfill_churn(raw.smbs, raw.events), target)
-    return sinks.read_version(spark, target, version)
+    return _repaired(spark, location, "backfill_churn", repairs.backfill_churn(raw.smbs, raw.events),
+                     repairs.churned_accounts(raw.smbs, raw.events))
 
 
 def repair_audit(spark: SparkSession, location: str) -> DataFrame:

@@ -36,6 +36,8 @@ MODELS = (
     "mart_smb_cohort_retention", "mart_virtual_card_lifecycle",
     "mart_channel_unit_economics", "mart_reconciliation_exceptions",
 )
+#: What each row of a model stands for.
+GRAIN = {"dim_smb": "smb_id", "fct_invoices": "invoice_id", "fct_payment_lifecycle": "virtual_card_id"}
 REPORTS = ("retention_matrix", "success_trend", "channel_efficiency", "exception_matrix", "kpi_summary")
 
 _COUNTS = T.StructType([
@@ -54,34 +56,37 @@ def _store(df: DataFrame, location: str, counts: dict[str, int] | None = None,
     return read_version(df.sparkSession, location, version)
 
 
+def store_keyed(df: DataFrame, location: str, key: str, counts: dict[str, int] | None = None,
+                name: str | None = None) -> DataFrame:
+    """Store a model that should hold one row per `key`, and return the stored copy.  Keys with
+    more rows are kept as they are, stored under `<location>_grain_violations` and logged."""
+    stored = _store(df, location, counts, name)
+    repeated = stored.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+    found = store_model(repeated, f"{location}_grain_violations")[1]
+    if found:
+        log.warning("%s: %d values of %s have more than one row", location, found, key)
+    return stored
+
+
 def build_models(spark: SparkSession, raw: RawTables, out: str,
                  as_of: dt.date | str = marts.AS_OF, today: dt.date | str | None = None) -> DataFrame:
     """Build and store the eight models from `raw` under `out/<model>`; returns one row
-    per model with the number of rows stored.  Accounts with more than one acquisition
-    record are stored under `out/dim_smb_grain_violations` and logged."""
+    per model with the number of rows stored.  The account dimension and both facts are
+    checked for keys with more than one row (`store_keyed`)."""
     counts: dict[str, int] = {}
 
     def keep(name: str, df: DataFrame) -> DataFrame:
+        if name in GRAIN:
+            return store_keyed(df, child(out, name), GRAIN[name], counts, name)
         return _store(df, child(out, name), counts, name)
 
-    def dimension() -> DataFrame:
-        dim = keep("dim_smb", dim_smb(raw.smbs, raw.acquisitions, today))
-        _store(
-            dim.groupBy("smb_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1),
-            child(out, "dim_smb_grain_violations"), counts, "dim_smb_grain_violations",
-        )
-        if counts["dim_smb_grain_violations"]:
-            log.warning("dim_smb: %d accounts have more than one acquisition record",
-                        counts["dim_smb_grain_violations"])
-        return dim
-
     # Both facts merge the same (card, invoice) aggregation of de-duplicated events:
     # compute it once.  It is a cache, not a lineage cut; a lost block is recomputed.
     pairs = facts.card_invoice_pairs(stg_payment_events(raw.events)).persist(StorageLevel.DISK_ONLY)
     try:
         first = run_concurrently({
             "dim_date": lambda: keep("dim_date", dim_date(spark)),
-            "dim_smb": dimension,
+            "dim_smb": lambda: keep("dim_smb", dim_smb(raw.smbs, raw.acquisitions, today)),
             # The invoice fact fills the pairs cache that the card fact then reads.
             "fct_invoices": lambda: keep(
                 "fct_invoices", facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations, pairs=pairs)),

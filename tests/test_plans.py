@@ -25,7 +25,9 @@ def _plan(df) -> str:
     "mart_reconciliation_exceptions", "dq_suite", "kpi_summary", "account_scorecard", "interchange_fee",
     "dq_schema_contract", "defect_impact", "sla_sensitivity",
 ])
-def test_no_python_and_no_large_cartesian(spark, location, name):
+def test_no_python_and_no_large_cartesian(spark, location, name, monkeypatch):
+    # Look at the plan of what is stored, not at the one that reads it back.
+    monkeypatch.setattr(queries, "_stored", lambda spark, location, name, model: model)
     plan = _plan(getattr(queries, name)(spark, location))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
@@ -50,6 +52,10 @@ def test_filters_and_columns_reach_the_scan(spark, location):
     assert "decline_reason" not in read and "chargeback_reason" not in read and "event_ts" not in read
 
 
+def test_check_suite_reads_the_events_four_times(spark, location):
+    assert len(re.findall(r"Location: .*raw_payment_events", _formatted(queries.dq_suite(spark, location)))) <= 4
+
+
 def test_single_partition_steps_carry_only_partition_counts(spark, location):
     """The global numbering's offsets are the only step that runs in one partition, and
     their input is one row per shuffle partition; no window is keyed by data."""
