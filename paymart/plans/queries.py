@@ -223,7 +223,9 @@ def mart_channel_unit_economics(spark: SparkSession, location: str) -> DataFrame
 
 
 def mart_reconciliation_exceptions(spark: SparkSession, location: str) -> DataFrame:
-    return _stored(spark, location, "mart_reconciliation_exceptions", _exceptions(_raw(spark, location)))
+    stored = _stored(spark, location, "mart_reconciliation_exceptions", _exceptions(_raw(spark, location)))
+    # Files read back come in any order.
+    return stored.orderBy(F.col("hours_since_capture").desc_nulls_first(), "invoice_id")
 
 
 # ---------------------------------------------------------------- reports
