@@ -20,8 +20,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = minhash.near_duplicates(docs, Scratch(spark, "minhash"))
+    """The document with the smallest id of each group of near copies.
+
+    Near copies share 80 % of their runs of five words.  With 12 bands, a pair at exactly
+    80 % is found with a probability of 0.9996.
+    """
+    groups = minhash.near_duplicates(docs, Scratch(spark, "minhash"), size=5, percent=80, bands=12)
     return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
 
 

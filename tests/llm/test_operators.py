@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from paymart.llm import hmm, licences, minhash, packing, pieces, quality, repeats, urls, vectors, winnowing
 from paymart.llm.scratch import Scratch
 
@@ -85,6 +86,15 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert found.component_id.to_dict() == components(sets, links) and len(links) >= 4
 
 
+def test_pipeline_keeps_one_of_each_group_of_copies(spark):
+    words = [f"w{i}" for i in range(400)]
+    longer = words + [f"more{i}" for i in range(80)]
+    scattered = [f"new{i}" if i % 40 == 20 else w for i, w in enumerate(words)]  # 78 % of the runs of five words, 86 % of those of three
+    rows = [(i, " ".join(text)) for i, text in enumerate([words, longer, scattered])]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_quality_separates_unseen_documents(spark):
     source = random.Random(5)
     good = lambda: " ".join("".join(source.choices("abcde", k=5)) for _ in range(40)) + "."
