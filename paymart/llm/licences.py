@@ -16,21 +16,37 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words without which a paragraph is not looked at; every notice below has one.
-SUBJECT = r"licen[cs]|copyright|permission is hereby|redistribution|public domain|spdx"
+#: How licences are named, in lower case.
+NAMES = {
+    "Apache": r"\bapache(v?\d|\b)",
+    "BSD": r"\bbsd(v?\d|\b)|redistribution and use",
+    "CC BY": r"\bcc[- ]?by\b|creative commons",
+    "CC BY-NC": r"\bcc[- ]?by[- ]nc\b",
+    "GPL": r"\b[al]?gpl(v?\d|\b)|general public licen[cs]e",
+    "MIT": r"\bmit\b|permission is hereby",
+    "MPL": r"\bmpl(v?\d|\b)|mozilla public",
+}
+#: A paragraph speaks of licensing if it has one of these words, a licence's name or a grant under any terms.
+SUBJECT = "|".join([r"licen[cs]|copyright|redistribution|public domain|spdx|\bcc0\b", r"\b(released|distributed|published|provided|available) under\b",
+                    *NAMES.values()])
 
 #: Short notices by which projects commonly name their licence.
 NOTICES = {
-    "Apache": ["licensed under the apache license, version 2.0", "spdx-license-identifier: apache-2.0"],
+    "Apache": ["licensed under the apache license, version 2.0", "spdx-license-identifier: apache-2.0",
+               "released under apache 2.0", "distributed under the terms of apache 2.0"],
     "BSD": ["licensed under the bsd 3-clause license", "redistribution and use in source and binary forms, with or without modification, are permitted",
-            "spdx-license-identifier: bsd-3-clause"],
-    "CC BY": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license"],
-    "CC BY-NC": ["licensed under cc by-nc 4.0", "licensed under a creative commons attribution-noncommercial 4.0 international license"],
+            "spdx-license-identifier: bsd-3-clause", "released under bsd", "distributed under the terms of bsd"],
+    "CC BY": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license",
+              "released under cc by 4.0", "distributed under the terms of cc by 4.0"],
+    "CC BY-NC": ["licensed under cc by-nc 4.0", "licensed under a creative commons attribution-noncommercial 4.0 international license",
+                 "released under cc by-nc 4.0", "distributed under the terms of cc by-nc 4.0"],
     "GPL": ["licensed under the gnu general public license, version 3", "spdx-license-identifier: gpl-3.0",
-            "you can redistribute it and/or modify it under the terms of the gnu general public license"],
+            "you can redistribute it and/or modify it under the terms of the gnu general public license",
+            "released under gpl 3", "distributed under the terms of gpl 3", "released under the gnu gpl"],
     "MIT": ["licensed under the mit license", "permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-            "spdx-license-identifier: mit"],
-    "MPL": ["licensed under the mozilla public license, version 2.0", "spdx-license-identifier: mpl-2.0"],
+            "spdx-license-identifier: mit", "released under mit", "distributed under the terms of mit"],
+    "MPL": ["licensed under the mozilla public license, version 2.0", "spdx-license-identifier: mpl-2.0",
+            "released under mpl 2.0", "distributed under the terms of mpl 2.0"],
 }
 #: Ways in which notices begin and end.
 BEFORE = ["", "this work is ", "this file is ", "this software is released and ", "released and ", "the code is "]
@@ -40,13 +56,15 @@ UNKNOWN = ["a driving licence is required", "copyright all rights reserved", "yo
            "our license terms have changed", "contact us for a commercial license", "the licensed premises close at ten", "license plate",
            "he lost his licence in the accident", "copyright notice", "no license is granted", "the software license expired last year",
            "this is in the public domain", "licensed under a proprietary license", "licensed under the terms of the contract",
-           "under the version of events", "released under the old name", "the general public has access to this work"]
+           "under the version of events", "released under the old name", "the general public has access to this work",
+           "she studied at mit", "students at the mit", "an apache helicopter", "the apache web server", "a port to bsd", "available under the counter",
+           "distributed under the terms of the contract", "the creative commons movement", "a debate about the gpl"]
 _WIDTH = 1 << 10
 
 
 def _words(paragraph: Column) -> Column:
-    """Words and numbers; releases of one licence differ in their numbers only, so these become 0."""
-    text = F.regexp_replace(F.lower(paragraph), r"\d+(\.\d+)*", "0")
+    """Words and numbers; releases of one licence differ in their numbers only, so these become 0, as in GPLv3."""
+    text = F.regexp_replace(F.lower(paragraph), r"v?\d+(\.\d+)*", " 0 ")
     return F.filter(F.split(text, r"[^\p{L}0]+"), lambda w: w != "")
 
 
@@ -92,7 +110,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", likene
     own = F.array(*[F.array(*[_pairs(_words(F.lit(n))) for n in notices]) for notices in NOTICES.values()])
     lines = F.filter(F.transform(F.split(F.col(text_col), "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("text"))),
                      lambda x: F.lower(x["text"]).rlike(SUBJECT))
-    # Most texts have no such word at all and are not split.
+    # Most texts have nothing of the kind and are not split.
     found = docs.where(F.lower(F.col(text_col)).rlike(SUBJECT)).select(F.col(id_col), F.explode(lines).alias("line"))
     found = found.select(id_col, "line.*").withColumn("words", _words(F.col("text")))
     named = model.transform(found).select(id_col, "paragraph", "text", _pairs(F.col("words")).alias("pairs"),

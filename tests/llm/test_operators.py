@@ -159,6 +159,14 @@ def test_licences(spark):
     assert {r.doc_id: r.families for r in found.collect()} == {0: ["MIT"], 1: ["Apache"], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_licences_named_without_the_word(spark):
+    lines = {"Released under GPLv3.": ["GPL"], "Distributed under the terms of Apache 2.0": ["Apache"], "Available under CC BY 4.0": ["CC BY"],
+             "Available under the EUPL": [], "This code is released under MIT.": ["MIT"], "She teaches at MIT": []}
+    found = {r.doc_id: r for r in licences.scan(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert [found[i].families for i in range(len(lines))] == list(lines.values())
+    assert all(len(r.notices) == 1 for r in found.values())
+
+
 def test_url_rules_and_models(spark):
     rules = {"net/": "block", "good.net/en/": "allow"}
     rows = [(i, f"http://{'shop' if i % 2 else 'A.good'}.net/{'buy' if i % 2 else 'en'}/{i}") for i in range(200)]
