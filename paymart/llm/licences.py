@@ -1,8 +1,8 @@
 """Licence notices in documents, found paragraph by paragraph.
 
 A sparse logistic regression over word n-grams names the licence family of each paragraph that
-speaks of licensing; a calibrated threshold leaves the others unknown, and the likeness to
-the family's own notices confirms what it names.
+speaks of licensing; a calibrated threshold leaves the others unknown, and the family's
+name and the likeness to its own notices confirm what it says.
 """
 
 from __future__ import annotations
@@ -16,33 +16,54 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: How licences are named, in lower case.
+_CC, _NC, _SA, _ND = r"(\bcc[- ]?by|commons attribution)\b", r"[- ]+(nc|non-?commercial)\b", r"[- ]+(sa|share-?alike)\b", r"[- ]+(nd|no-?deriv\w*)\b"
+#: How licences are named, in lower case.  No name stands within that of another family.
 NAMES = {
+    "AGPL": r"\bagpl(v?\d|\b)|affero general public",
     "Apache": r"\bapache(v?\d|\b)",
     "BSD": r"\bbsd(v?\d|\b)|redistribution and use",
-    "CC BY": r"\bcc[- ]?by\b|creative commons",
-    "CC BY-NC": r"\bcc[- ]?by[- ]nc\b",
-    "GPL": r"\b[al]?gpl(v?\d|\b)|general public licen[cs]e",
+    "CC BY": f"{_CC}(?!{_NC}|{_SA}|{_ND})",
+    "CC BY-NC": f"{_CC}{_NC}(?!{_SA}|{_ND})",
+    "CC BY-NC-ND": _CC + _NC + _ND,
+    "CC BY-NC-SA": _CC + _NC + _SA,
+    "CC BY-ND": _CC + _ND,
+    "CC BY-SA": _CC + _SA,
+    "GPL": r"\bgpl(v?\d|\b)|(?<!affero |lesser |library )general public licen[cs]e",
+    "LGPL": r"\blgpl(v?\d|\b)|(lesser|library) general public",
     "MIT": r"\bmit\b|permission is hereby",
     "MPL": r"\bmpl(v?\d|\b)|mozilla public",
 }
 #: A paragraph speaks of licensing if it has one of these words, a licence's name or a grant under any terms.
-SUBJECT = "|".join([r"licen[cs]|copyright|redistribution|public domain|spdx|\bcc0\b", r"\b(released|distributed|published|provided|available) under\b",
+SUBJECT = "|".join([r"licen[cs]|copyright|redistribution|public domain|spdx|creative commons|\bcc0\b", r"\b(released|distributed|published|provided|available) under\b",
                     *NAMES.values()])
 
+
+def _commons(short: str, long: str) -> list[str]:
+    return [f"licensed under cc {short} 4.0", f"licensed under a creative commons {long} 4.0 international license",
+            f"released under cc {short} 4.0", f"distributed under the terms of cc {short} 4.0"]
+
+
 #: Short notices by which projects commonly name their licence.
 NOTICES = {
+    "AGPL": ["licensed under the gnu affero general public license, version 3", "spdx-license-identifier: agpl-3.0",
+             "you can redistribute it and/or modify it under the terms of the gnu affero general public license",
+             "released under agpl 3", "distributed under the terms of agpl 3", "released under the gnu agpl"],
     "Apache": ["licensed under the apache license, version 2.0", "spdx-license-identifier: apache-2.0",
                "released under apache 2.0", "distributed under the terms of apache 2.0"],
     "BSD": ["licensed under the bsd 3-clause license", "redistribution and use in source and binary forms, with or without modification, are permitted",
             "spdx-license-identifier: bsd-3-clause", "released under bsd", "distributed under the terms of bsd"],
-    "CC BY": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license",
-              "released under cc by 4.0", "distributed under the terms of cc by 4.0"],
-    "CC BY-NC": ["licensed under cc by-nc 4.0", "licensed under a creative commons attribution-noncommercial 4.0 international license",
-                 "released under cc by-nc 4.0", "distributed under the terms of cc by-nc 4.0"],
+    "CC BY": _commons("by", "attribution"),
+    "CC BY-NC": _commons("by-nc", "attribution-noncommercial"),
+    "CC BY-NC-ND": _commons("by-nc-nd", "attribution-noncommercial-noderivatives"),
+    "CC BY-NC-SA": _commons("by-nc-sa", "attribution-noncommercial-sharealike"),
+    "CC BY-ND": _commons("by-nd", "attribution-noderivatives"),
+    "CC BY-SA": _commons("by-sa", "attribution-sharealike"),
     "GPL": ["licensed under the gnu general public license, version 3", "spdx-license-identifier: gpl-3.0",
             "you can redistribute it and/or modify it under the terms of the gnu general public license",
             "released under gpl 3", "distributed under the terms of gpl 3", "released under the gnu gpl"],
+    "LGPL": ["licensed under the gnu lesser general public license, version 3", "spdx-license-identifier: lgpl-3.0",
+             "you can redistribute it and/or modify it under the terms of the gnu lesser general public license",
+             "released under lgpl 3", "distributed under the terms of lgpl 3", "released under the gnu lgpl"],
     "MIT": ["licensed under the mit license", "permission is hereby granted, free of charge, to any person obtaining a copy of this software",
             "spdx-license-identifier: mit", "released under mit", "distributed under the terms of mit"],
     "MPL": ["licensed under the mozilla public license, version 2.0", "spdx-license-identifier: mpl-2.0",
@@ -102,7 +123,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", likene
     Paragraphs are lines.  `notices` has a struct for each paragraph that speaks of licensing: its
     number from 0, its text, the family (null if unknown), the family's probability and the share of the
     word pairs of one of its notices that the paragraph holds; a family needs `likeness` of
-    them.  `families` are the distinct families found.  Both are empty for documents without
+    them and its own name in the paragraph.  `families` are the distinct families found.  Both are empty for documents without
     such paragraphs, null and empty texts included.
     """
     model, threshold = fit(docs.sparkSession)
@@ -113,12 +134,13 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", likene
     # Most texts have nothing of the kind and are not split.
     found = docs.where(F.lower(F.col(text_col)).rlike(SUBJECT)).select(F.col(id_col), F.explode(lines).alias("line"))
     found = found.select(id_col, "line.*").withColumn("words", _words(F.col("text")))
-    named = model.transform(found).select(id_col, "paragraph", "text", _pairs(F.col("words")).alias("pairs"),
+    own_name = F.array(*[F.lower("text").rlike(name) for name in NAMES.values()])
+    named = model.transform(found).select(id_col, "paragraph", "text", own_name.alias("has_name"), _pairs(F.col("words")).alias("pairs"),
                                           F.slice(vector_to_array("probability"), 2, len(NOTICES)).alias("chances"))
     named = named.withColumn("probability", F.array_max("chances")).withColumn("best", F.array_position("chances", F.col("probability")).cast("int"))
     named = named.withColumn("likeness", F.array_max(F.transform(
         F.element_at(own, F.col("best")), lambda pairs: F.size(F.array_intersect(pairs, F.col("pairs"))) / F.size(pairs))))
-    sure = (F.col("probability") >= threshold) & (F.col("likeness") >= likeness)
+    sure = (F.col("probability") >= threshold) & (F.col("likeness") >= likeness) & F.element_at("has_name", F.col("best"))
     notices = named.withColumn("family", F.when(sure, F.element_at(names, F.col("best")))).groupBy(id_col).agg(
         F.sort_array(F.collect_list(F.struct("paragraph", "text", "family", "probability", "likeness"))).alias("notices"))
     both = docs.select(id_col).join(notices, id_col, "left")

@@ -167,6 +167,14 @@ def test_licences_named_without_the_word(spark):
     assert all(len(r.notices) == 1 for r in found.values())
 
 
+def test_licences_with_similar_names(spark):
+    lines = {"Licensed under the GNU Lesser General Public License, version 3": "LGPL", "licensed under CC BY-SA 4.0": "CC BY-SA",
+             "Licensed under the GNU Affero General Public License, version 3": "AGPL", "Licensed under CC BY-NC-SA 4.0": "CC BY-NC-SA",
+             "licensed under the GNU General Public License, version 3": "GPL", "licensed under CC BY 4.0": "CC BY"}
+    found = licences.scan(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id: r.families for r in found.collect()} == {i: [f] for i, f in enumerate(lines.values())}
+
+
 def test_url_rules_and_models(spark):
     rules = {"net/": "block", "good.net/en/": "allow"}
     rows = [(i, f"http://{'shop' if i % 2 else 'A.good'}.net/{'buy' if i % 2 else 'en'}/{i}") for i in range(200)]
