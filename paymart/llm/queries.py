@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import hmm, licences, minhash, packing, pieces, quality, repeats, urls, vectors, winnowing
+from paymart.llm import hmm, languages, licences, manifest, minhash, packing, pieces, quality, repeats, urls, vectors, whitening, winnowing
 from paymart.llm.scratch import Scratch
 
 
@@ -113,3 +113,30 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return sets.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), shown("fingerprint"), shown("edited_fingerprint"),
                        winnowing.likeness(F.col("_hashes"), F.col("edited__hashes")).alias("near_edited"),
                        winnowing.likeness(F.col("_hashes"), F.col("next__hashes")).alias("near_next"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof that it belongs to the dataset, tried on rows of which a seventh are tampered with."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = manifest.leaf(columns, n_chars=F.try_add("n_chars", F.lit(1)))
+    rows = table(spark, folder, "documents").select(
+        "doc_id", "lang", manifest.leaf(columns).alias("leaf"), F.when(_remainder(7) == 0, tampered).alias("tampered"))
+    proved = manifest.prove(rows, Scratch(spark, "manifest"), keep=["tampered"])
+    folded = proved.withColumn("folded_root", manifest.fold(F.coalesce("tampered", "leaf"), F.col("way")))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("way")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of each embedding, one row for each."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), Scratch(spark, "whitening"))
+    one = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "one")
+    return found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", one).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "one.whitened", "one.explained", "identity_error")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a third of them is never learnt from."""
+    docs = table(spark, folder, "documents")
+    found = languages.predict(docs, docs.where(_remainder(3) != 1), Scratch(spark, "languages"))
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")

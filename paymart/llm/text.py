@@ -74,12 +74,13 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _tables(len(sums))[1][starts] + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each run of non-space bytes, and the number of the first word of each text.
 
-    The third array has one more entry than there are texts; words never cross texts.
+    The third array has one more entry than there are texts; words never cross texts.  `apart`
+    may mark other bytes that keep words apart.
     """
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
