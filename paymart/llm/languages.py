@@ -121,7 +121,7 @@ class LanguageModel:
 
 def _runs(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of texts: rows, lower-case bytes, start and end of each run of letters, first run of each text."""
-    for rows, offsets, data in text.blocks(texts):
+    for rows, offsets, data in text.blocks(texts, 1 << 20):
         data = text.lower(data)
         starts, ends, first = text.words(data, offsets, apart=_APART)
         pieces = -(-(ends - starts) // RUN_BYTES)

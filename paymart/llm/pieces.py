@@ -18,10 +18,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 
-#: Words whose ids a worker keeps; it starts afresh when there are more.
-KEPT_WORDS = 600_000
+from paymart.llm.text import blocks
+
+#: What a worker remembers of words and of neighbouring pieces; it starts afresh beyond this.
+KEPT_BYTES = 48 << 20
+KEPT_PAIRS = 200_000
+#: What Python needs for a remembered word besides its text and ids.
+ENTRY_BYTES = 200
 MARK = "▁"
 
 
@@ -35,11 +41,16 @@ class _Model:
         special = lambda i: model.is_byte(i) or model.is_control(i) or model.is_unknown(i)
         self.ids = {model.id_to_piece(i): i for i in ids if not special(i)}
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        self.inside = Automaton()
+        for piece in self.ids:
+            self.inside.add_word(piece, piece)
+        self.inside.make_automaton()
         self.unknown = model.unk_id()
         value = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()}
         self.values = [value.get(i, b"") for i in ids]
         self.words: dict[str, bytes] = {}
+        self.size = 0
+        self.apart: dict[tuple[str, str], bool] = {}
         self.edges: dict[str, tuple[list[str], list[str]] | None] = {}
 
     def merged(self, text: str) -> tuple[list[str], list[str], list[str]]:
@@ -65,6 +76,11 @@ class _Model:
             self.edges[piece] = (first, last) if len(parts) == 1 else None
         return self.edges[piece]
 
+    def single(self, character: str) -> str:
+        """A character that ends no longer piece, known to the model or not."""
+        self.edges.setdefault(character, ([character], [character]))
+        return character
+
     def follows(self, before: str, piece: str) -> bool:
         """Whether two pieces stay apart: at no time is merging across their border the best step."""
         if before[-2:] == MARK + MARK or piece[:2] == MARK + MARK:  # runs of marks share one score
@@ -86,21 +102,30 @@ class _Model:
 
     def learn(self, words: list[str]) -> None:
         """Encode words, in sorted order."""
-        ids = self.ids
-        last, previous = [""], ""  # the last piece of each prefix of the word before
+        last, previous, apart = [""], "", self.apart  # the last piece of each prefix of the word before
         for word in words:
-            shared = 0
+            done = 0
             for a, b in zip(word, previous):
                 if a != b:
                     break
-                shared += 1
-            del last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for begin in range(max(0, end - self.longest), end):
-                    piece = word[begin:end]
-                    if (piece in ids or end - begin == 1) and self.ends(piece) and (begin == 0 or self.follows(last[begin], piece)):
-                        last.append(piece)
-                        break
+                done += 1
+            del last[done + 1:]
+            for at, piece in self.inside.iter(word):  # by end, the longest first
+                if at < done:
+                    continue
+                last += map(self.single, word[done:at])
+                done = at
+                if len(piece) > at:
+                    fits = self.ends(piece)
+                else:
+                    pair = last[at + 1 - len(piece)], piece
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = bool(self.ends(piece)) and self.follows(*pair)
+                if fits:
+                    last.append(piece)
+                    done += 1
+            last += map(self.single, word[done:])
             previous, pieces, end = word, [], len(word)
             while end:
                 pieces.append(last[end])
@@ -112,6 +137,25 @@ class _Model:
                 else:
                     found += [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
             self.words[word] = struct.pack(f"<{len(found)}i", *found)
+            self.size += len(word) + 4 * len(found) + ENTRY_BYTES
+
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        """The ids of each text."""
+        if self.size > KEPT_BYTES:
+            self.words.clear()
+            self.size = 0
+        if len(self.apart) > KEPT_PAIRS:
+            self.apart.clear()
+        marked = [_marked(t) if t else [] for t in texts]
+        self.learn(sorted({w for words in marked for w in words if w not in self.words}))
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in marked]
+        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        texts = (b"".join(map(self.values.__getitem__, x.values.to_numpy().tolist() if x.is_valid else ())).decode("utf-8", "replace") for x in ids)
+        return pa.array([t[1:] if t[:1] == " " else t for t in texts], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -127,29 +171,24 @@ def _marked(text: str) -> list[str]:
     return text.replace(MARK, "\0" + MARK).split("\0")[1:]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of about BLOCK_BYTES of text at a time."""
+    for batch in batches:
+        for rows, _, _ in blocks(batch.column(1)):
+            yield batch.slice(rows.start, rows.stop - rows.start)
+
+
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ids of every whole text, as (id_col, ids); null and empty texts have none.
 
     `model` is the path of a SentencePiece byte-pair model without normalisation rules,
     present on every executor.  Ids equal those of the sentencepiece library.
     """
-    kind = dict(docs.dtypes)[id_col]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _model(model)
-        for big in batches:
-            for at in range(0, len(big), 2000):
-                batch = big.slice(at, 2000)
-                texts = [_marked(t) if t else [] for t in batch.column(1).to_pylist()]
-                if len(own.words) > KEPT_WORDS:
-                    own.words.clear()
-                own.learn(sorted({w for words in texts for w in words if w not in own.words}))
-                ids = [b"".join(map(own.words.__getitem__, words)) for words in texts]
-                offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))], names=[id_col, "ids"])
+        for batch in _parts(batches):
+            yield pa.RecordBatch.from_arrays([batch.column(0), _model(model).encode(batch.column(1).to_pylist())], names=[id_col, "ids"])
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
+    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {dict(docs.dtypes)[id_col]}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -157,13 +196,22 @@ def decode(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col: str
 
     Control ids give nothing; bytes that are no valid UTF-8 become U+FFFD.
     """
-    kind = dict(encoded.dtypes)[id_col]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = _model(model).values
         for batch in batches:
-            texts = [b"".join(map(values.__getitem__, x.values.to_numpy().tolist() if x.is_valid else ())).decode("utf-8", "replace")
-                     for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t[1:] if t[:1] == " " else t for t in texts], pa.string())], names=[id_col, "text"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _model(model).decode(batch.column(1))], names=[id_col, "text"])
+
+    return encoded.select(id_col, ids_col).mapInArrow(run, f"`{id_col}` {dict(encoded.dtypes)[id_col]}, text string")
+
+
+def encode_and_decode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ids of every whole text and the text that they decode to, as (id_col, ids, text).
+
+    Equal to `decode` after `encode`, with one Python process for each task instead of two.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _model(model)
+        for batch in _parts(batches):
+            ids = own.encode(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, own.decode(ids)], names=[id_col, "ids", "text"])
 
-    return encoded.select(id_col, ids_col).mapInArrow(run, f"`{id_col}` {kind}, text string")
+    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {dict(docs.dtypes)[id_col]}, ids array<int>, text string")

@@ -7,7 +7,7 @@ regression keeps the few that matter; what is left is one Spark column expressio
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -66,19 +66,13 @@ def _statistics(offsets: np.ndarray, data: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
-def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and STATISTICS of every whole text; null and empty texts have zeros."""
-    kind = dict(docs.dtypes)[id_col]
+def statistics(texts: Column) -> Column:
+    """The STATISTICS of a column of whole texts, as a struct; null and empty texts have zeros."""
+    def measure(column: pa.Array) -> pa.Array:
+        found = [_statistics(offsets, data) for _, offsets, data in blocks(column)]
+        return pa.StructArray.from_arrays([np.concatenate([np.zeros(0), *(f[n] for f in found)]) for n in STATISTICS], names=list(STATISTICS))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, offsets, data in blocks(batch.column(1)):
-                found = _statistics(offsets, data)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(rows.start, rows.stop - rows.start),
-                     *(pa.array(found[n].astype(float)) for n in STATISTICS)], names=[id_col, *STATISTICS])
-
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, " + ", ".join(f"{n} double" for n in STATISTICS))
+    return F.arrow_udf(measure, ", ".join(f"{n} double" for n in STATISTICS))(texts)
 
 
 @dataclass(frozen=True)
@@ -88,14 +82,14 @@ class RuleModel:
     bias: float
     rules: tuple[tuple[float, tuple[tuple[str, str, float], ...]], ...]
 
-    def score(self) -> Column:
-        """The score as an expression over the statistics."""
-        total = reduce(lambda a, b: a + b, [F.when(_holds(rule), weight).otherwise(0.0) for weight, rule in self.rules], F.lit(self.bias))
+    def score(self, found: Column) -> Column:
+        """The score as an expression over a struct of STATISTICS."""
+        total = reduce(lambda a, b: a + b, [F.when(_holds(rule, found.getField), weight).otherwise(0.0) for weight, rule in self.rules], F.lit(self.bias))
         return 1 / (1 + F.exp(-total))
 
 
-def _holds(rule: tuple[tuple[str, str, float], ...]) -> Column:
-    return reduce(and_, [F.col(n) <= t if sign == "<=" else F.col(n) > t for n, sign, t in rule])
+def _holds(rule: tuple[tuple[str, str, float], ...], column: Callable[[str], Column] = F.col) -> Column:
+    return reduce(and_, [column(n) <= t if sign == "<=" else column(n) > t for n, sign, t in rule])
 
 
 def _paths(trees: str) -> list[tuple[tuple[str, str, float], ...]]:
@@ -128,17 +122,25 @@ def fit(labelled: DataFrame, label_col: str = "label", trees: int = 20, depth: i
     return RuleModel(float(lasso.intercept), tuple((float(w), r) for w, r in zip(weights, rules, strict=True) if abs(w) > 1e-6))
 
 
+def learn(docs: DataFrame, labels: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "quality", fit_rows: int = 20_000) -> RuleModel:
+    """Rules fitted on about `fit_rows` of the labelled documents, chosen by a hash of their ids.
+
+    `labels` has id_col and a label of 0 or 1; null labels are left out.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label"))
+    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(max(1, known.count()))) < fit_rows)
+    # `fit_rows` bounds the chosen labels, so they go to the texts and not the other way round.
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+    return fit(scratch.write(texts.select("label", statistics(F.col("text")).alias("found")).select("label", "found.*"), "labelled"))
+
+
 def score(docs: DataFrame, labels: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality", fit_rows: int = 20_000) -> DataFrame:
     """The quality score of every document, as (id_col, score), from 0 to 1.
 
-    `labels` has id_col and a label of 0 or 1; null labels are left out.  The rules are fitted on
-    about `fit_rows` of the labelled documents, chosen by a hash of their ids; every
-    document's whole text is scored.  Null and empty texts are scored as empty ones.
+    The rules are learnt as `learn` says; every document's whole text is scored.  Null and
+    empty texts are scored as empty ones.
     """
-    found = scratch.write(statistics(docs, id_col, text_col), "statistics")
-    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label"))
-    share = min(1.0, fit_rows / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    model = fit(scratch.write(found.join(known, id_col), "labelled"))
-    return found.select(id_col, model.score().alias("score"))
+    model = learn(docs, labels, scratch, id_col, text_col, label_col, fit_rows)
+    return docs.select(id_col, statistics(F.col(text_col)).alias("found")).select(id_col, model.score(F.col("found")).alias("score"))

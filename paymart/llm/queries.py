@@ -48,12 +48,20 @@ def _remainder(divisor: int, id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string")) % divisor
 
 
+#: The least score of an accepted document.
+GOOD = 0.7
+
+
+def quality_rules(docs: DataFrame, labels: DataFrame) -> quality.RuleModel:
+    """Rules for the quality of documents; a quarter of the labels is never learnt from."""
+    return quality.learn(docs, labels.where(_remainder(4) != 2), Scratch(docs.sparkSession, "quality"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted; a quarter of the labels is never learnt from."""
-    learnt = labels.where(_remainder(4) != 2)
-    scored = quality.score(docs, learnt, Scratch(docs.sparkSession, "quality"))
+    """doc_id, held_out, score and predicted."""
+    scored = quality.score(docs, labels.where(_remainder(4) != 2), Scratch(docs.sparkSession, "quality"))
     return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score",
-                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +85,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode(table(spark, folder, "documents"), model)
-    # Decoding keeps the list as its key, so that ids and text come from one pass.
-    both = pieces.decode(encoded.select(F.struct("doc_id", "ids").alias("own"), "ids"), model, "own")
-    return both.select("own.doc_id", "own.ids", "text")
+    return pieces.encode_and_decode(table(spark, folder, "documents"), model)
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

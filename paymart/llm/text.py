@@ -1,7 +1,7 @@
 """Bytes, words and rolling hashes of many texts at a time, as numpy arrays.
 
-Texts arrive as Arrow columns; the helpers work on their UTF-8 bytes in blocks of about a
-megabyte, so memory follows the longest text rather than the batch.  All hashes are
+Texts arrive as Arrow columns; the helpers work on their UTF-8 bytes in blocks of a few
+hundred kilobytes, so memory follows the longest text rather than the batch.  All hashes are
 polynomials modulo 2**64 with one odd base: equal bytes have equal hashes in every text,
 task and run.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -24,15 +24,15 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """The rows, offsets and bytes of consecutive texts, about BLOCK_BYTES at a time; null is empty."""
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The rows, offsets and bytes of consecutive texts, about `size` bytes at a time; null is empty."""
     column = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         end = min(end, len(column))
         yield slice(row, end), offsets[row:end + 1] - offsets[row], data[offsets[row]:offsets[end]]
         row = end
