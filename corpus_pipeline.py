@@ -9,24 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import minhash, queries, repeats
+from paymart.llm import minhash, quality, queries, repeats
 from paymart.llm.scratch import Scratch
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules accept, learnt from the folder's labels."""
-    scored = queries.score_quality(docs, queries.table(spark, folder, "labels"))
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    """Documents that the quality rules accept, learnt from the folder's labels.
+
+    Null and empty texts are judged as empty ones.
+    """
+    rules = queries.quality_rules(docs, queries.table(spark, folder, "labels"))
+    return docs.where(rules.score(quality.statistics(F.col("text"))) >= queries.GOOD)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
     Near copies share 80 % of their runs of five words.  With 12 bands, a pair at exactly
-    80 % is found with a probability of 0.9996.
+    80 % is found with a probability of 0.9996.  Null and empty texts are like nothing and stay.
     """
-    groups = minhash.near_duplicates(docs, Scratch(spark, "minhash"), size=5, percent=80, bands=12)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    scratch = Scratch(spark, "minhash")
+    groups = minhash.near_duplicates(docs, scratch, size=5, percent=80, bands=12)
+    # Written first, the ids have a known size: while they are few, texts need no shuffle.
+    return docs.join(scratch.write(groups.where("kept").select("doc_id"), "kept"), "doc_id", "left_semi")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +47,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where the documents' tokens stand in training sequences."""
+    """Where the documents' tokens stand in training sequences; null and empty texts are one end mark."""
     return queries.pack_documents(docs)
 
 
