@@ -1,13 +1,15 @@
-"""Reports on payment risk: dependence on single payers, and why cards fail."""
+"""Reports on payment risk: dependence on single payers, why cards fail, money still owed, late chargebacks."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paymart.functions.exprs import month_start, ratio
-from paymart.operators.marts import account_side
+from paymart.operators.marts import AS_OF, account_side
 
 
 def payer_concentration(fct_invoices: DataFrame) -> DataFrame:
@@ -75,3 +77,51 @@ def decline_reason_breakdown(lifecycle: DataFrame, smbs: DataFrame) -> DataFrame
     return counted.withColumn("started_cards", started).filter(F.col("outcome").isNotNull()).withColumn(
         "rate_pct", ratio("cards", "started_cards") * 100
     )
+
+
+def receivables_aging(fct_invoices: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """What each account was owed at the start of `as_of`, split by days overdue.
+
+    An invoice is open from when it is sent until its first capture; a later chargeback does not
+    reopen it.  Unknown accounts are kept, and invoices without one form a group.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    start = F.lit(str(as_of)).cast("timestamp_ntz")
+    captured = F.coalesce(F.col("first_captured_at") < start, F.lit(False))
+    overdue = F.datediff(day, "due_date")
+    parts = {
+        "open_amount": F.lit(True),
+        "not_due": overdue <= 0,
+        "overdue_1_30": overdue.between(1, 30),
+        "overdue_31_60": overdue.between(31, 60),
+        "overdue_61_90": overdue.between(61, 90),
+        "overdue_over_90": overdue > 90,
+        "no_due_date": F.col("due_date").isNull(),
+    }
+    owed = lambda part: F.coalesce(F.sum(F.when(part, F.col("invoice_amount"))), F.lit(0)).cast("decimal(22,2)")
+    return fct_invoices.filter((F.col("invoice_sent_at") < start) & ~captured).groupBy("smb_id").agg(
+        F.count(F.lit(1)).alias("open_invoices"), *[owed(part).alias(name) for name, part in parts.items()])
+
+
+def chargeback_development(lifecycle: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Per capture month and months since: the cards charged back by then, their amount and share.
+
+    Older months show how much is still to come for recent ones.  A chargeback dated before its
+    capture counts from the capture month on.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    captured = month_start("captured_at")
+    age = F.greatest(F.months_between(month_start("chargeback_at"), captured).cast("int"), F.lit(0))
+    ages = lifecycle.filter(F.col("captured_at").isNotNull()).groupBy(
+        captured.alias("capture_month"), F.when(F.col("chargeback_at").isNotNull(), age).alias("age")
+    ).agg(F.count(F.lit(1)).alias("cards"), F.sum("amount").alias("amount"))
+    last = F.floor(F.months_between(F.trunc(day, "month"), "capture_month")).cast("int")
+    months = ages.groupBy("capture_month").agg(F.sum("cards").alias("captured_cards")).filter(F.col("capture_month") <= day).select(
+        "capture_month", "captured_cards", F.explode(F.sequence(F.lit(0), last)).alias("months_since_capture"))
+    so_far = Window.partitionBy("capture_month").orderBy("months_since_capture")
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
+    counted = months.join(ages.withColumnRenamed("age", "months_since_capture"), ["capture_month", "months_since_capture"], "left")
+    return counted.select(
+        "capture_month", "months_since_capture", "captured_cards", total("cards").alias("charged_back_cards"),
+        total("amount").cast("decimal(22,2)").alias("charged_back_amount")
+    ).withColumn("chargeback_rate_pct", ratio("charged_back_cards", "captured_cards") * 100)

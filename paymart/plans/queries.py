@@ -14,10 +14,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators import approx, facts, marts, pricing, quality, repairs, reports, risk, staging
+from paymart.operators import approx, facts, growth, marts, pricing, quality, repairs, reports, risk, staging
 from paymart.operators.dimensions import dim_smb as build_dim_smb
 from paymart.plans import warehouse as wh
-from paymart.sources import sinks
+from paymart.sources import delivery, sinks
 from paymart.sources.ingest import ingest_raw_batch as ingest_batch
 from paymart.sources.raw import RawTables
 from paymart.sources.raw import raw_scan as scan
@@ -42,6 +42,11 @@ def _fct_invoices(raw: RawTables) -> DataFrame:
     return facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations)
 
 
+def _captures(raw: RawTables) -> DataFrame:
+    """The invoice fact for reports that need no reconciliations: those columns are null."""
+    return facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations.filter("false"))
+
+
 def _lifecycle(raw: RawTables) -> DataFrame:
     return facts.fct_payment_lifecycle(raw.events)
 
@@ -122,6 +127,11 @@ def ingest_raw_batch(spark: SparkSession, location: str) -> DataFrame:
     return ingest_batch(spark, batch, child(target, "events"), child(target, "quarantine"))
 
 
+def load_raw_tables(spark: SparkSession, location: str) -> DataFrame:
+    """The folder's raw tables loaded as one delivery, in place of the one loaded before."""
+    return delivery.load_delivery(spark, _raw(spark, location), job_location(spark, "load_raw_tables", location))
+
+
 # ---------------------------------------------------------------- staging
 
 def stg_smbs(spark: SparkSession, location: str) -> DataFrame:
@@ -304,6 +314,30 @@ def decline_reason_breakdown(spark: SparkSession, location: str) -> DataFrame:
     return risk.decline_reason_breakdown(_lifecycle(raw), staging.stg_smbs(raw.smbs))
 
 
+def receivables_aging(spark: SparkSession, location: str) -> DataFrame:
+    return risk.receivables_aging(_captures(_raw(spark, location)))
+
+
+def chargeback_development(spark: SparkSession, location: str) -> DataFrame:
+    return risk.chargeback_development(_lifecycle(_raw(spark, location)))
+
+
+def acquisition_payback(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return growth.acquisition_payback(_dim(raw), _captures(raw))
+
+
+def channel_survival_ltv(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    dim = _dim(raw.replace(smbs=repairs.backfill_churn(raw.smbs, raw.events)))
+    return growth.channel_survival_ltv(dim, _captures(raw))
+
+
+def retention_mix_effect(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return growth.retention_mix_effect(_dim(raw), _captures(raw))
+
+
 def approx_capture_hours_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_capture_hours_quantiles(_cards(_raw(spark, location)))
 

@@ -8,8 +8,6 @@ batch loaded twice changes nothing.  Rejected rows go to a quarantine table with
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -84,7 +82,3 @@ def ingest_raw_batch(spark: SparkSession, batch: DataFrame, store: str, quaranti
     finally:
         classified.unpersist()
     return read_or_empty(spark, store, EVENT_SCHEMA)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -1,9 +1,13 @@
 """Storing tables.
 
 Models are replaced atomically with plain Parquet: each write goes to a new version folder,
-and only after it succeeds is a one-row commit marker written.  Readers take the newest
-committed version, so they see either the complete old copy or the complete new one, and
-a write that stopped part-way is ignored.
+and only after it succeeds is an empty file named for the version put beside it, as its commit
+marker.  Readers take the newest committed version, so they see either the complete old copy or
+the complete new one, and a write that stopped part-way is ignored.
+
+A process that replaces a model again and again keeps the newest COPIES of its own; the older
+ones go, so that running readers of the last few still finish.  Copies from other processes are
+never touched.
 """
 
 from __future__ import annotations
@@ -19,10 +23,18 @@ from pyspark.sql.utils import AnalysisException
 
 _COMMITS = "_commits"
 _VERSIONS = "versions"
-_MARKER_SCHEMA = T.StructType([T.StructField("version", T.StringType(), False)])
+#: How many copies of one model a process leaves behind, the current one included.
+COPIES = 3
+_written: dict[str, list[str]] = {}
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it wants it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def _new_version() -> str:
+def new_version() -> str:
     # Sortable by time; the random tail keeps two writers in one millisecond apart.
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -37,31 +49,45 @@ def store_model(df: DataFrame, location: str) -> tuple[str, int]:
     """Like `materialize_model`, and also returns the number of rows written, counted while
     writing (no second pass over the data)."""
     spark = df.sparkSession
-    version = _new_version()
+    version = new_version()
     base = location.rstrip("/")
     observed = Observation(f"rows_{version}")
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-        f"{base}/{_VERSIONS}/{version}")
+        version_path(base, version))
     rows = int(observed.get["rows"])
-    marker = spark.createDataFrame([(version,)], _MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").json(f"{base}/{_COMMITS}/{version}")
+    commit(spark, base, version)
     return version, rows
 
 
+def version_path(location: str, version: str) -> str:
+    return f"{location.rstrip('/')}/{_VERSIONS}/{version}"
+
+
+def commit(spark: SparkSession, location: str, version: str) -> None:
+    """Make a completely written version the current one, and drop this process's oldest ones."""
+    base = location.rstrip("/")
+    files, marker = _files(spark, f"{base}/{_COMMITS}/{version}")
+    files.create(marker, False).close()
+    own = _written.setdefault(base, [])
+    own.append(version)
+    while len(own) > COPIES:
+        oldest = own.pop(0)
+        # The marker goes first: without it, nobody starts to read the copy.
+        for path in (f"{base}/{_COMMITS}/{oldest}", version_path(base, oldest)):
+            files.delete(_files(spark, path)[1], True)
+
+
 def read_version(spark: SparkSession, location: str, version: str) -> DataFrame:
     """One committed version of the model at `location`."""
-    return spark.read.parquet(f"{location.rstrip('/')}/{_VERSIONS}/{version}")
+    return spark.read.parquet(version_path(location, version))
 
 
 def committed_version(spark: SparkSession, location: str) -> str | None:
     """The newest committed version at `location`, or None when nothing is committed."""
-    base = location.rstrip("/")
-    try:
-        markers = spark.read.schema(_MARKER_SCHEMA).json(f"{base}/{_COMMITS}/*")
-    except AnalysisException:
+    files, folder = _files(spark, f"{location.rstrip('/')}/{_COMMITS}")
+    if not files.exists(folder):
         return None
-    row = markers.agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+    return max((status.getPath().getName() for status in files.listStatus(folder)), default=None)
 
 
 def read_model(spark: SparkSession, location: str) -> DataFrame:
@@ -69,7 +95,7 @@ def read_model(spark: SparkSession, location: str) -> DataFrame:
     version = committed_version(spark, location)
     if version is None:
         raise FileNotFoundError(f"no committed model at {location}")
-    return spark.read.parquet(f"{location.rstrip('/')}/{_VERSIONS}/{version}")
+    return spark.read.parquet(version_path(location, version))
 
 
 def has_model(spark: SparkSession, location: str) -> bool:
