@@ -22,7 +22,7 @@ from paymart.sources.ingest import ingest_raw_batch as ingest_batch
 from paymart.sources.raw import RawTables
 from paymart.sources.raw import raw_scan as scan
 from paymart.sources.sql import sql_over_models as run_sql
-from paymart.sources.storage import child, job_location, run_location
+from paymart.sources.storage import child, job_location, run_location, written_once
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,13 @@ def _lifecycle(raw: RawTables) -> DataFrame:
     return facts.fct_payment_lifecycle(raw.events)
 
 
+def _both_facts(raw: RawTables) -> tuple[DataFrame, DataFrame]:
+    """The card and the invoice fact, from one pass over the events: what both are made of is written once."""
+    pairs = written_once(facts.card_invoice_pairs(staging.stg_payment_events(raw.events)), "card_invoice_pairs")
+    return (facts.fct_payment_lifecycle(raw.events, pairs=pairs),
+            facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations, pairs=pairs))
+
+
 def _exceptions(raw: RawTables) -> DataFrame:
     return marts.mart_reconciliation_exceptions(_fct_invoices(raw), _dim(raw))
 
@@ -263,7 +270,9 @@ def exception_matrix(spark: SparkSession, location: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, location: str) -> DataFrame:
     raw = _raw(spark, location)
-    return reports.kpi_summary(staging.stg_smbs(raw.smbs), _lifecycle(raw), _fct_invoices(raw), _exceptions(raw))
+    cards, invoices = _both_facts(raw)
+    exceptions = marts.mart_reconciliation_exceptions(invoices, _dim(raw))
+    return reports.kpi_summary(staging.stg_smbs(raw.smbs), cards, invoices, exceptions)
 
 
 def ltv_cac_by_channel(spark: SparkSession, location: str) -> DataFrame:
@@ -302,7 +311,9 @@ def daily_capture_volume(spark: SparkSession, location: str) -> DataFrame:
 
 def account_scorecard(spark: SparkSession, location: str) -> DataFrame:
     raw = _raw(spark, location)
-    return reports.account_scorecard(staging.stg_smbs(raw.smbs), _fct_invoices(raw), _lifecycle(raw), _exceptions(raw))
+    cards, invoices = _both_facts(raw)
+    exceptions = marts.mart_reconciliation_exceptions(invoices, _dim(raw))
+    return reports.account_scorecard(staging.stg_smbs(raw.smbs), invoices, cards, exceptions)
 
 
 def payer_concentration(spark: SparkSession, location: str) -> DataFrame:

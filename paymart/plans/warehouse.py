@@ -25,7 +25,7 @@ from paymart.operators.calendar import dim_date
 from paymart.operators.dimensions import dim_smb
 from paymart.operators.staging import stg_payment_events, stg_smbs
 from paymart.sources.raw import RawTables
-from paymart.sources.sinks import read_model, read_version, store_model
+from paymart.sources.sinks import has_model, read_model, read_version, store_model
 from paymart.sources.storage import child
 
 log = logging.getLogger(__name__)
@@ -59,10 +59,14 @@ def _store(df: DataFrame, location: str, counts: dict[str, int] | None = None,
 def store_keyed(df: DataFrame, location: str, key: str, counts: dict[str, int] | None = None,
                 name: str | None = None) -> DataFrame:
     """Store a model that should hold one row per `key`, and return the stored copy.  Keys with
-    more rows are kept as they are, stored under `<location>_grain_violations` and logged."""
+    more rows are kept as they are, stored under `<location>_grain_violations` and logged; without
+    any, nothing is stored unless an earlier report has to be replaced."""
     stored = _store(df, location, counts, name)
     repeated = stored.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-    found = store_model(repeated, f"{location}_grain_violations")[1]
+    report = f"{location}_grain_violations"
+    found = 0
+    if not repeated.isEmpty() or has_model(df.sparkSession, report):
+        found = store_model(repeated, report)[1]
     if found:
         log.warning("%s: %d values of %s have more than one row", location, found, key)
     return stored

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _join(base: str, *parts: str) -> str:
@@ -50,3 +50,15 @@ def run_location(spark: SparkSession, job: str) -> str:
 
 def child(location: str, *parts: str) -> str:
     return _join(location, *parts)
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """The rows written to a fresh folder and read back, for several uses of one computation.
+
+    Unlike a cache, the copy survives lost executors; it is removed when the session ends."""
+    spark = df.sparkSession
+    target = _join(run_location(spark, job), "rows")
+    df.write.parquet(target)
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(target)
