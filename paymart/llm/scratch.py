@@ -11,7 +11,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a table is written: shuffle files go at once, and Python gets long texts a few at a time.
+_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,12 +47,14 @@ class Scratch:
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
         """Store the rows and return them as a table read back; the shuffle files go at once."""
-        before = self.spark.conf.get(_CLEANUP, "false")
-        self.spark.conf.set(_CLEANUP, "true")
+        before = {key: self.spark.conf.get(key, None) for key in _WRITING}
         try:
+            for key, value in _WRITING.items():
+                self.spark.conf.set(key, value)
             df.write.option("compression", "zstd").parquet(f"{self.root}/{table}")
         finally:
-            self.spark.conf.set(_CLEANUP, before)
+            for key, value in before.items():
+                self.spark.conf.unset(key) if value is None else self.spark.conf.set(key, value)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{table}")
 
     def drop(self, *tables: str) -> None:
