@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import minhash, quality, queries, repeats
+from paymart.llm import minhash, queries, repeats
 from paymart.llm.scratch import Scratch
+from paymart.llm.textstats import statistics
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -19,7 +20,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Null and empty texts are judged as empty ones.
     """
     rules = queries.quality_rules(docs, queries.table(spark, folder, "labels"))
-    return docs.where(rules.score(quality.statistics(F.col("text"))) >= queries.GOOD)
+    return docs.where(rules.score(statistics(F.col("text"))) >= queries.GOOD)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
