@@ -186,11 +186,13 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = 100, id_col:
         repeated.append(scratch.write(shared.join(first, ["content", "core"]).where("place > first").select(
             "id", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end")), f"repeated-{step}"))
         if size:
-            mixed = first.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+            # Written first, so that the join can split a core with very many contents.
+            mixed = scratch.write(first.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), f"mixed-{step}")
             edges = (shared.join(first.join(mixed, "core").select("content", "core", F.col("first").alias("place")),
                                  ["content", "core", "place"], "left_semi")
                      .groupBy("id").agg(F.collect_list(F.struct("start", "count", "ahead")).alias("spans")))
             found = scratch.write(shorter_segments(texts.join(edges, "id"), size, length), f"segments-{step + 1}")
+            scratch.drop(f"mixed-{step}")
         scratch.drop(f"shared-{step}", f"first-{step}")
 
     spans = scratch.write(reduce(DataFrame.unionByName, repeated).groupBy("id").agg(
