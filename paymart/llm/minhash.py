@@ -162,7 +162,8 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
     different groups are compared in full, in blocks, without writing out pairs.
     """
     signed = scratch.write(signatures(docs, id_col, text_col, size, bands, rows), "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first"))
+    # Written first, so that the join can split a large group of equal documents.
+    classes = scratch.write(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first")), "firsts")
     classes = scratch.write(signed.select("id", "set_a", "set_b", "n_shingles").join(
         classes, ["set_a", "set_b", "n_shingles"]).select("id", "first"), "classes")
     distinct = signed.join(classes.where("id = first").select("id"), "id", "left_semi")
