@@ -2,11 +2,13 @@
 
 A sparse logistic regression over word n-grams names the licence family of each paragraph that
 speaks of licensing; a calibrated threshold leaves the others unknown, and the family's
-name and the likeness to its own notices confirm what it says.
+name and the likeness to its own notices confirm what it says.  A paragraph that names several
+licences is read once for each.
 """
 
 from __future__ import annotations
 
+import json
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,14 +30,22 @@ NAMES = {
     "CC BY-NC-SA": _CC + _NC + _SA,
     "CC BY-ND": _CC + _ND,
     "CC BY-SA": _CC + _SA,
+    "CC0": r"\bcc[- ]?(0|zero)\b|commons zero|public domain dedication",
+    "EPL": r"\bepl(v?\d|\b)|eclipse public",
     "GPL": r"\bgpl(v?\d|\b)|(?<!affero |lesser |library )general public licen[cs]e",
+    "ISC": r"\bisc\b|permission to use, copy, modify",
     "LGPL": r"\blgpl(v?\d|\b)|(lesser|library) general public",
     "MIT": r"\bmit\b|permission is hereby",
     "MPL": r"\bmpl(v?\d|\b)|mozilla public",
 }
 #: A paragraph speaks of licensing if it has one of these words, a licence's name or a grant under any terms.
-SUBJECT = "|".join([r"licen[cs]|copyright|redistribution|public domain|spdx|creative commons|\bcc0\b", r"\b(released|distributed|published|provided|available) under\b",
+SUBJECT = "|".join([r"licen[cs]|copyright|redistribution|public domain|spdx|creative commons", r"\b(released|distributed|published|provided|available) under\b",
                     *NAMES.values()])
+#: Stands for the other licences that a paragraph names.
+_OTHER = "otherlicence"
+#: By family: the names of all others, each with its release and what joins it to its neighbours.
+_JOIN = r"(\s*([/,|&]|\b(or|and)\b)\s*)?"
+OTHERS = {family: f"{_JOIN}({'|'.join(n for f, n in NAMES.items() if f != family)})([- ]?v?\\d[\\d.]*)?{_JOIN}" for family in NAMES}
 
 
 def _commons(short: str, long: str) -> list[str]:
@@ -58,9 +68,15 @@ NOTICES = {
     "CC BY-NC-SA": _commons("by-nc-sa", "attribution-noncommercial-sharealike"),
     "CC BY-ND": _commons("by-nd", "attribution-noderivatives"),
     "CC BY-SA": _commons("by-sa", "attribution-sharealike"),
+    "CC0": ["licensed under cc0 1.0", "licensed under the creative commons zero 1.0 universal license", "released under cc0",
+            "dedicated to the public domain under the cc0 1.0 universal public domain dedication"],
+    "EPL": ["licensed under the eclipse public license, version 2.0", "released under epl 2.0", "distributed under the terms of epl 2.0",
+            "made available under the terms of the eclipse public license"],
     "GPL": ["licensed under the gnu general public license, version 3", "spdx-license-identifier: gpl-3.0",
             "you can redistribute it and/or modify it under the terms of the gnu general public license",
             "released under gpl 3", "distributed under the terms of gpl 3", "released under the gnu gpl"],
+    "ISC": ["licensed under the isc license", "released under isc", "distributed under the terms of isc",
+            "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "LGPL": ["licensed under the gnu lesser general public license, version 3", "spdx-license-identifier: lgpl-3.0",
              "you can redistribute it and/or modify it under the terms of the gnu lesser general public license",
              "released under lgpl 3", "distributed under the terms of lgpl 3", "released under the gnu lgpl"],
@@ -69,6 +85,9 @@ NOTICES = {
     "MPL": ["licensed under the mozilla public license, version 2.0", "spdx-license-identifier: mpl-2.0",
             "released under mpl 2.0", "distributed under the terms of mpl 2.0"],
 }
+#: Short names, as in package descriptions: "License: MIT" or "MIT OR Apache-2.0".
+SHORT = {"Apache": "apache 2.0", "BSD": "bsd-3-clause", "CC0": "cc0-1.0", "EPL": "epl-2.0", "GPL": "gpl-3.0", "LGPL": "lgpl-3.0", "AGPL": "agpl-3.0",
+         "MPL": "mpl-2.0"}
 #: Ways in which notices begin and end.
 BEFORE = ["", "this work is ", "this file is ", "this software is released and ", "released and ", "the code is "]
 AFTER = ["", " see the license file for details", " all rights reserved"]
@@ -79,10 +98,27 @@ UNKNOWN = ["a driving licence is required", "copyright all rights reserved", "yo
            "this is in the public domain", "licensed under a proprietary license", "licensed under the terms of the contract",
            "under the version of events", "released under the old name", "the general public has access to this work",
            "she studied at mit", "students at the mit", "an apache helicopter", "the apache web server", "a port to bsd", "available under the counter",
-           "distributed under the terms of the contract", "the creative commons movement", "a debate about the gpl"]
+           "distributed under the terms of the contract", "the creative commons movement", "a debate about the gpl",
+           f"a debate about the gpl {_OTHER}", f"a debate about {_OTHER} mit", f"students at {_OTHER} mit", f"how {_OTHER} bsd differ",
+           f"the choice between mit {_OTHER} for a project", f"an argument of {_OTHER} gpl users", f"people who prefer {_OTHER} apache", f"the history of bsd {_OTHER}",
+           "permission to use the hall was granted", "the eclipse was public"]
 _WIDTH = 1 << 10
 
 
+def _short_notices(family: str) -> list[str]:
+    name = SHORT.get(family, family.lower())
+    return [f"license: {name}", f"{name} license", f"license {name}", f"{name} {_OTHER}", f"{_OTHER} {name}", f"spdx-license-identifier: {name}",
+            f"licensed under {name} {_OTHER}", f"licensed under {_OTHER} {name}", f"licensed under either of the {name} license {_OTHER} license at your option",
+            f"licensed under either of {_OTHER} license or the {name} license at your option"]
+
+
+def _readings(text: Column) -> Column:
+    """The paragraph in lower case; if it names several licences, once for each, the others' names replaced."""
+    own = F.array_compact(F.array(*[F.when(text.rlike(name), F.lit(family)) for family, name in NAMES.items()]))
+    each = F.array_compact(F.array(*[F.when(text.rlike(name), F.regexp_replace(text, OTHERS[family], f" {_OTHER} ")) for family, name in NAMES.items()]))
+    return F.when(F.size(own) > 1, each).otherwise(F.array(text))
+
+
 def _words(paragraph: Column) -> Column:
     """Words and numbers; releases of one licence differ in their numbers only, so these become 0, as in GPLv3."""
     text = F.regexp_replace(F.lower(paragraph), r"v?\d+(\.\d+)*", " 0 ")
@@ -95,8 +131,10 @@ def _pairs(words: Column) -> Column:
 
 
 def _rows(spark: SparkSession, rows: list[tuple[str, float]]) -> DataFrame:
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*[F.struct(F.lit(a).alias("paragraph"), F.lit(b).alias("label")) for a, b in rows]))).select(
-        _words(F.col("paragraph")).alias("words"), "label")
+    # One literal for all rows keeps the plan small.
+    lines = F.split(F.lit("\n".join(f"{label}\t{text}" for text, label in rows)), "\n")
+    part = F.split("line", "\t")
+    return spark.range(0, 1, 1, 1).select(F.explode(lines).alias("line")).select(_words(part[1]).alias("words"), part[0].cast("double").alias("label"))
 
 
 def fit(spark: SparkSession) -> tuple[PipelineModel, float]:
@@ -106,6 +144,7 @@ def fit(spark: SparkSession) -> tuple[PipelineModel, float]:
     unknown paragraphs reaches for a family when it was left out of learning.
     """
     known = [(b + n + a, float(i)) for i, notices in enumerate(NOTICES.values(), 1) for b, n, a in product(BEFORE, notices, AFTER)]
+    known += [(n, float(i)) for i, family in enumerate(NOTICES, 1) for n in _short_notices(family) for _ in BEFORE]
     unknown = [(b + text + a, 0.0) for b, text, a in product(BEFORE[:3], UNKNOWN, AFTER[:2])]
     terms = [NGram(n=n, inputCol="words", outputCol=f"words_{n}") for n in (2, 3)]
     counts = [HashingTF(inputCol=c, outputCol=f"{c}_counts", numFeatures=_WIDTH, binary=True) for c in ("words", "words_2", "words_3")]
@@ -117,10 +156,17 @@ def fit(spark: SparkSession) -> tuple[PipelineModel, float]:
     return Pipeline(stages=stages).fit(_rows(spark, known + unknown)), min(0.9, max(0.5, threshold))
 
 
+def _notice_pairs(spark: SparkSession) -> list[list[list[str]]]:
+    """By family, the word pairs of each of its notices."""
+    rows = [(n, float(i)) for i, (family, notices) in enumerate(NOTICES.items()) for n in [*notices, *_short_notices(family)]]
+    found = _rows(spark, rows).groupBy("label").agg(F.collect_list(_pairs(F.col("words"))).alias("pairs")).orderBy("label")
+    return [r.pairs for r in found.collect()]
+
+
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", likeness: float = 0.5) -> DataFrame:
     """The licence notices of every document, as (id_col, notices, families).
 
-    Paragraphs are lines.  `notices` has a struct for each paragraph that speaks of licensing: its
+    Paragraphs are lines.  `notices` has a struct for each paragraph that speaks of licensing, or for each licence that one names: its
     number from 0, its text, the family (null if unknown), the family's probability and the share of the
     word pairs of one of its notices that the paragraph holds; a family needs `likeness` of
     them and its own name in the paragraph.  `families` are the distinct families found.  Both are empty for documents without
@@ -128,13 +174,13 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", likene
     """
     model, threshold = fit(docs.sparkSession)
     names = F.array(*[F.lit(n) for n in NOTICES])
-    own = F.array(*[F.array(*[_pairs(_words(F.lit(n))) for n in notices]) for notices in NOTICES.values()])
+    own = F.from_json(F.lit(json.dumps(_notice_pairs(docs.sparkSession))), "array<array<array<string>>>")
     lines = F.filter(F.transform(F.split(F.col(text_col), "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("text"))),
                      lambda x: F.lower(x["text"]).rlike(SUBJECT))
     # Most texts have nothing of the kind and are not split.
     found = docs.where(F.lower(F.col(text_col)).rlike(SUBJECT)).select(F.col(id_col), F.explode(lines).alias("line"))
-    found = found.select(id_col, "line.*").withColumn("words", _words(F.col("text")))
-    own_name = F.array(*[F.lower("text").rlike(name) for name in NAMES.values()])
+    found = found.select(id_col, "line.*").select("*", F.explode(_readings(F.lower("text"))).alias("reading")).withColumn("words", _words(F.col("reading")))
+    own_name = F.array(*[F.col("reading").rlike(name) for name in NAMES.values()])
     named = model.transform(found).select(id_col, "paragraph", "text", own_name.alias("has_name"), _pairs(F.col("words")).alias("pairs"),
                                           F.slice(vector_to_array("probability"), 2, len(NOTICES)).alias("chances"))
     named = named.withColumn("probability", F.array_max("chances")).withColumn("best", F.array_position("chances", F.col("probability")).cast("int"))

@@ -3,6 +3,7 @@
 Every run of GRAM words is hashed, and of every WINDOW neighbouring hashes the smallest is
 kept, the rightmost of equal ones, with its position.  So two texts that share
 GRAM + WINDOW - 1 words in a row share a fingerprint entry, and its positions say where.
+Very long words, as in texts without spaces, count as several.
 """
 
 from __future__ import annotations
@@ -16,11 +17,25 @@ GRAM, WINDOW = 5, 5
 #: At each word, that word and the following ones; fewer at the end of a text.
 _GRAMS = rf"(?<!\S)(?=(\S+(?:\s+\S+){{0,{GRAM - 1}}}))"
 _PLACES = 1 << 24
+#: Words of this many characters or more are cut into pieces, as in scripts without spaces and encoded data.
+LONG_WORD = 25
+#: Where pieces end: at every letter beyond the Latin ones, at one of eight ASCII characters, else after 64.
+_ENDS = "(08@HPX`hpx"
+_PIECE = rf"[^\x00-\x{{24F}}]|[{_ENDS}]|[\x00-\x{{24F}}&&[^{_ENDS}]]{{64}}"
+
+
+def cut_long_words(text: Column) -> Column:
+    """The text with a space after each piece of a long word.
+
+    The characters themselves choose the places, so an insertion moves only the cuts beside it.
+    """
+    words = F.transform(F.split(text, r"(?<=\s)"), lambda w: F.when(F.length(w) >= LONG_WORD, F.regexp_replace(w, _PIECE, "$0 ")).otherwise(w))
+    return F.when(text.rlike(rf"\S{{{LONG_WORD}}}"), F.array_join(words, "")).otherwise(text)
 
 
 def grams(text: Column) -> Column:
-    """For each word a long of 40 bits of hash over 24 bits that count positions down."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_GRAMS), F.lit(1))
+    """For each word, or piece of a long one, a long of 40 bits of hash over 24 bits that count positions down."""
+    found = F.regexp_extract_all(cut_long_words(F.coalesce(text, F.lit(""))), F.lit(_GRAMS), F.lit(1))
     return F.transform(found, lambda gram, i: F.shiftleft(F.xxhash64(gram), 24) - i % _PLACES)
 
 
@@ -31,7 +46,7 @@ def winnow(hashed: Column) -> Column:
 
 
 def positions(fingerprint: Column) -> Column:
-    """The number of the word, from 0, at which each entry starts (modulo 2**24)."""
+    """The number of the word or piece, from 0, at which each entry starts (modulo 2**24)."""
     return F.transform(fingerprint, lambda e: (-e).bitwiseAND(_PLACES - 1))
 
 

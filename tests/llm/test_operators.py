@@ -115,6 +115,25 @@ def test_fingerprints_share_long_runs(spark, docs, texts):
     assert all(own[i].next_text == (texts[i - 1 if i else len(texts) - 1] or "") for i in texts)
 
 
+def test_fingerprints_of_texts_without_spaces(spark):
+    source = random.Random(5)  # made-up letters, not sentences
+    run = lambda letters, n: "".join(source.choices(letters, k=n))
+    chinese, encoded = [chr(c) for c in range(0x4E00, 0x5200)], "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    rows = []
+    for letters in (chinese, encoded):
+        whole = run(letters, 3000)
+        rows += [whole, whole[:1500] + run(letters, 1500), whole[:700] + "x" + whole[700:], run(letters, 3000)]
+    rows += ["ab" * 3000, "ab" * 2000, "short  words stay\twhole"]
+    found = winnowing.fingerprints(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    sets = {r.doc_id: set(r.hashes) for r in found.select("doc_id", winnowing.hashes(winnowing.F.col("fingerprint")).alias("hashes")).collect()}
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    for first in (0, 4):
+        assert 0.2 < alike(first, first + 1) < 0.5 and alike(first, first + 2) > 0.9 and alike(first, first + 3) < 0.05
+    assert sets[8] & sets[9]
+    texts = [r[0] for r in found.select(winnowing.cut_long_words(winnowing.F.col("text"))).collect()]
+    assert texts[-1] == rows[-1] and [t.replace(" ", "") for t in texts[:-1]] == rows[:-1]
+
+
 def test_repeats_match_a_scan_of_all_strings(spark, docs, texts):
     found = {r.doc_id: r for r in repeats.remove_repeats(docs, Scratch(spark, "test")).collect()}
     seen = set()
@@ -175,6 +194,16 @@ def test_licences_with_similar_names(spark):
     assert {r.doc_id: r.families for r in found.collect()} == {i: [f] for i, f in enumerate(lines.values())}
 
 
+def test_licences_in_short_forms(spark):
+    lines = {"License: MIT": ["MIT"], "MIT OR Apache-2.0": ["Apache", "MIT"], "SPDX-License-Identifier: MPL-2.0 OR EPL-2.0": ["EPL", "MPL"],
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": ["ISC"],
+             "Licensed under either of Apache License, Version 2.0 or MIT license at your option": ["Apache", "MIT"],
+             "Released under CC0 1.0": ["CC0"], "Licensed under the Eclipse Public License 2.0": ["EPL"], "BSD-3-Clause license": ["BSD"],
+             "An essay on the GPL and MIT communities": []}
+    found = {r.doc_id: r.families for r in licences.scan(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(lines))] == list(lines.values())
+
+
 def test_url_rules_and_models(spark):
     rules = {"net/": "block", "good.net/en/": "allow"}
     rows = [(i, f"http://{'shop' if i % 2 else 'A.good'}.net/{'buy' if i % 2 else 'en'}/{i}") for i in range(200)]
