@@ -39,8 +39,9 @@ NAMES = {
     "MPL": r"\bmpl(v?\d|\b)|mozilla public",
 }
 #: A paragraph speaks of licensing if it has one of these words, a licence's name or a grant under any terms.
-SUBJECT = "|".join([r"licen[cs]|copyright|redistribution|public domain|spdx|creative commons", r"\b(released|distributed|published|provided|available) under\b",
-                    *NAMES.values()])
+#: All but the first start a word, with one of the letters given, so most places of a text are passed over fast.
+SUBJECT = r"licen[cs]|\b(?=[a-gilmprs])(?:" + "|".join([
+    "copyright|redistribution|public domain|spdx|creative commons", r"(released|distributed|published|provided|available) under\b", *NAMES.values()]) + ")"
 #: Stands for the other licences that a paragraph names.
 _OTHER = "otherlicence"
 #: By family: the names of all others, each with its release and what joins it to its neighbours.
