@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paymart.functions.exprs import days_between, ratio, rounded_ratio
+from paymart.functions.exprs import MICROS_PER_HOUR, days_between, micros_between, month_start, ratio, rounded_ratio
+from paymart.functions.ranking import group_middle_values
 from paymart.operators.marts import AS_OF, account_activity_span, account_revenue, account_side
 
 DAYS_PER_MONTH = 30
@@ -112,3 +113,60 @@ def retention_mix_effect(dim: DataFrame, fct_invoices: DataFrame, as_of: dt.date
         F.sum("accounts").alias("accounts"), F.sum("retained_accounts").alias("retained_accounts"), F.sum("expected").alias("expected")
     ).select("segment_by", "cohort_month", "accounts", "retained_accounts",
              (ratio("retained_accounts", "accounts") * 100).alias("retention_pct"), (ratio("expected", "accounts") * 100).alias("expected_pct"))
+
+
+def cac_waste_breakdown(dim: DataFrame) -> DataFrame:
+    """Where a channel wastes acquisition cost on accounts that never activate: by campaign, by
+    account size and by the weeks from acquisition to enrollment.
+
+    `concentration` compares a segment's wasted share with that of its whole channel, so 1 everywhere is an
+    even spread.  Unknown campaigns, sizes and weeks are segments of their own.
+    """
+    accounts = dim.filter(F.col("acquisition_channel").isNotNull() & F.col("cac_usd").isNotNull())
+    segments = {"campaign": F.col("acquisition_campaign"), "size_tier": F.col("size_tier"),
+                "weeks_to_enroll": F.floor(F.col("days_acquisition_to_enroll") / 7).cast("string")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("breakdown"), value.alias("segment")) for name, value in segments.items()]))
+    unused = F.col("activated_at").isNull()
+    dollars = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(20,2)")
+    counted = accounts.select(F.col("acquisition_channel").alias("channel"), each.alias("s"), "cac_usd", unused.alias("unused")).groupBy(
+        "channel", "s.breakdown", "s.segment").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if("unused").alias("never_activated"),
+        dollars(F.sum("cac_usd")).alias("total_cac"), dollars(F.sum(F.when(F.col("unused"), F.col("cac_usd")))).alias("wasted_cac"))
+    # Each breakdown holds all of the channel's accounts.
+    channel = Window.partitionBy("channel", "breakdown")
+    usual = ratio(F.sum("wasted_cac").over(channel), F.sum("total_cac").over(channel)) * 100
+    return counted.withColumn("wasted_pct", ratio("wasted_cac", "total_cac") * 100).withColumn("concentration", ratio("wasted_pct", usual))
+
+
+def onboarding_load(smbs: DataFrame, as_of: dt.date | str = AS_OF, window_days: int = 14) -> DataFrame:
+    """Per enrollment month: how many other accounts were waiting for activation when an account
+    enrolled, and how many of the month's accounts were activated in time.
+
+    An account waits from enrollment to activation, `window_days` at most.  Months whose accounts may still be
+    within that time at `as_of` are left out.
+    """
+    limit = F.col("enrolled_at") + F.make_dt_interval(F.lit(window_days))
+    accounts = smbs.select("enrolled_at", "activated_at", month_start("enrolled_at").alias("cohort_month"), limit.alias("limit"),
+                           F.least("activated_at", limit).alias("until"))
+    waits = F.col("until") > F.col("enrolled_at")
+    # Who waits at a time: all that began by then, less all that ended by then.
+    steps = accounts.select(F.inline(F.array(
+        F.struct(F.col("enrolled_at").alias("time"), F.lit(1).alias("enrolled"), waits.cast("int").alias("began"), F.lit(0).alias("ended")),
+        F.struct(F.when(waits, F.col("until")).alias("time"), F.lit(0).alias("enrolled"), F.lit(0).alias("began"), F.lit(1).alias("ended"))))
+    ).filter(F.col("time").isNotNull()).groupBy("time").agg(
+        F.sum("enrolled").alias("enrolled"), F.sum("began").alias("began"), (F.sum("began") - F.sum("ended")).alias("change"))
+    # Only hours are summed over all time, and single times within their hour.
+    steps = steps.withColumn("hour", F.date_trunc("hour", "time"))
+    hours = steps.groupBy("hour").agg(F.sum("change").alias("change"))
+    before = hours.select("hour", (F.sum("change").over(Window.orderBy("hour")) - F.col("change")).alias("before"))
+    within = F.sum("change").over(Window.partitionBy("hour").orderBy("time"))
+    waiting = steps.withColumn("within", within).join(before, "hour").filter(F.col("enrolled") > 0).groupBy(
+        month_start("time").alias("cohort_month")).agg(
+        F.sum(F.col("enrolled") * (F.col("before") + F.col("within")) - F.col("began")).alias("others"))
+    hours_taken = accounts.select("cohort_month", micros_between("enrolled_at", "activated_at").alias("micros"))
+    middle = group_middle_values(hours_taken, ["cohort_month"], "micros")
+    cohorts = accounts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("activated_at") <= F.col("limit")).alias("in_time"))
+    last = F.date_add(F.last_day("cohort_month"), window_days)
+    return cohorts.filter(last <= F.lit(str(as_of)).cast("date")).join(waiting, "cohort_month").join(middle, "cohort_month", "left").select(
+        "cohort_month", "accounts", ratio("others", "accounts").alias("avg_waiting"), (ratio("in_time", "accounts") * 100).alias("activated_in_time_pct"),
+        ((F.col("lower_middle") + F.col("upper_middle")) / 2 / MICROS_PER_HOUR).alias("median_hours_to_activate"))

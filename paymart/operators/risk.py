@@ -125,3 +125,24 @@ def chargeback_development(lifecycle: DataFrame, as_of: dt.date | str = AS_OF) -
         "capture_month", "months_since_capture", "captured_cards", total("cards").alias("charged_back_cards"),
         total("amount").cast("decimal(22,2)").alias("charged_back_amount")
     ).withColumn("chargeback_rate_pct", ratio("charged_back_cards", "captured_cards") * 100)
+
+
+def overcharged_invoices(invoices: DataFrame, events: DataFrame) -> DataFrame:
+    """Invoices whose captures add up to more than their amount, and what is still to be refunded.
+
+    `events` are staged ones, so a repeated delivery is no second charge.  Chargebacks count as refunds;
+    invoices that these settle in full stay in the list with nothing due.  An invoice without captures has
+    0 captured, which is above a negative amount.
+    """
+    captured, returned = F.col("event_type") == "captured", F.col("event_type") == "chargeback"
+    dollars = lambda part: F.coalesce(F.sum(F.when(part, F.col("amount"))), F.lit(0)).cast("decimal(22,2)")
+    # By card first: the cards of an invoice are then counted without a second copy of the events.
+    cards = events.filter(F.col("invoice_id").isNotNull() & (captured | returned)).groupBy("invoice_id", "virtual_card_id").agg(
+        F.count_if(captured).alias("captures"), dollars(captured).alias("captured"), dollars(returned).alias("returned"))
+    charged = cards.groupBy("invoice_id").agg(
+        F.sum("captures").alias("captures"), F.count_if((F.col("captures") > 0) & F.col("virtual_card_id").isNotNull()).alias("cards"),
+        F.sum("captured").cast("decimal(22,2)").alias("captured_amount"), F.sum("returned").cast("decimal(22,2)").alias("charged_back_amount"))
+    due = F.col("captured_amount") - F.col("charged_back_amount") - F.col("invoice_amount")
+    return invoices.select("invoice_id", "smb_id", "payer_id", "invoice_amount").join(charged, "invoice_id", "left").fillna(
+        0, ["captures", "cards", "captured_amount", "charged_back_amount"]).filter(
+        F.col("captured_amount") > F.col("invoice_amount")).withColumn("refund_due", F.greatest(due, F.lit(0)).cast("decimal(22,2)"))

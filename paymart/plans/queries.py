@@ -349,6 +349,19 @@ def retention_mix_effect(spark: SparkSession, location: str) -> DataFrame:
     return growth.retention_mix_effect(_dim(raw), _captures(raw))
 
 
+def cac_waste_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return growth.cac_waste_breakdown(_dim(_raw(spark, location)))
+
+
+def onboarding_load(spark: SparkSession, location: str) -> DataFrame:
+    return growth.onboarding_load(_raw(spark, location).smbs)
+
+
+def overcharged_invoices(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return risk.overcharged_invoices(raw.invoices, staging.stg_payment_events(raw.events))
+
+
 def approx_capture_hours_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_capture_hours_quantiles(_cards(_raw(spark, location)))
 

@@ -99,3 +99,27 @@ def test_expected_retention_follows_the_mix(spark):
         ("acquisition_channel", feb): near(3, 1, 100 / 3, 100 * (web + fair + 0) / 3),
         ("size_tier", JAN): near(3, 2, 200 / 3, 50), ("size_tier", feb): near(3, 1, 100 / 3, 50),
     }
+
+
+def test_wasted_cost_is_compared_with_the_channel(spark):
+    at = dt.datetime(2025, 1, 1)
+    rows = [("ads", "a", "small", D(30), None, 6), ("ads", "a", "mid", D(10), at, 7), ("ads", None, "small", D(60), at, -1),
+            ("mail", "m", None, D(0), None, None), (None, "x", "mid", D(9), None, 1), ("ads", "x", "mid", None, None, 1)]
+    dim = spark.createDataFrame(rows, "acquisition_channel string, acquisition_campaign string, size_tier string, cac_usd decimal(10,2), "
+                                      "activated_at timestamp_ntz, days_acquisition_to_enroll int")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in growth.cac_waste_breakdown(dim).collect()}
+    assert found[("ads", "campaign", "a")] == (2, 1, D(40), D(30), 75.0, 2.5)
+    assert found[("ads", "campaign", None)] == (1, 0, D(60), D(0), 0.0, 0.0)
+    assert found[("mail", "size_tier", None)] == (1, 1, D(0), D(0), None, None)
+    assert {k[2] for k in found if k[:2] == ("ads", "weeks_to_enroll")} == {"0", "1", "-1"} and len(found) == 10
+
+
+def test_accounts_waiting_when_others_enroll(spark):
+    day = lambda month, n, hour=0: dt.datetime(2025, month, n, hour)
+    rows = [(day(1, 1), day(1, 3)), (day(1, 1), None),  # wait for each other; the second for 14 days
+            (day(1, 3), day(1, 2)),  # never waits; sees the second
+            (day(1, 15), day(1, 31)),  # sees no one, activates too late
+            (day(2, 1), None), (day(4, 1), None)]
+    smbs = spark.createDataFrame(rows, "enrolled_at timestamp_ntz, activated_at timestamp_ntz")
+    found = sorted(tuple(r) for r in growth.onboarding_load(smbs, "2025-04-30").collect())
+    assert found == [(dt.date(2025, 1, 1), 4, 0.75, 50.0, 48.0), (dt.date(2025, 2, 1), 1, 0.0, 0.0, None)]

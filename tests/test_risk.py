@@ -62,3 +62,16 @@ def test_chargebacks_build_up_by_month(spark):
     assert found == [(january, 0, 5, 1, D(5), 20.0), (january, 1, 5, 2, D(15), 40.0), (january, 2, 5, 2, D(15), 40.0),
                      (january, 3, 5, 3, D(15), 60.0), (january, 4, 5, 3, D(15), 60.0),
                      *[(march, n, 1, 0, D(0), 0.0) for n in range(3)]]
+
+
+def test_overcharged_invoices_net_of_chargebacks(spark):
+    invoices = spark.createDataFrame(
+        [("twice", D(10)), ("returned", D(10)), ("exact", D(10)), ("unknown", None), ("no card", D(-5)), ("quiet", D(1)), ("credit", D(-3))],
+        "invoice_id string, invoice_amount decimal(12,2)").selectExpr("*", "'s' smb_id", "'p' payer_id")
+    events = [("twice", "c1", "captured", D(10)), ("twice", "c1", "captured", D(10)), ("twice", "c2", "captured", None), ("twice", "c3", "authorized", D(99)),
+              ("returned", "c4", "captured", D(15)), ("returned", "c5", "chargeback", D(15)), ("exact", "c6", "captured", D(10)),
+              ("unknown", "c7", "captured", D(10)), ("no card", None, "captured", None), (None, "c8", "captured", D(99)), ("lost", "c9", "captured", D(9))]
+    events = spark.createDataFrame(events, "invoice_id string, virtual_card_id string, event_type string, amount decimal(12,2)")
+    found = {r.invoice_id: tuple(r)[4:] for r in risk.overcharged_invoices(invoices, events).collect()}
+    assert found == {"twice": (3, 2, D(20), D(0), D(10)), "returned": (1, 1, D(15), D(15), D(0)), "no card": (1, 0, D(0), D(0), D(5)),
+                     "credit": (0, 0, D(0), D(0), D(3))}
