@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators import approx, facts, growth, marts, pricing, quality, repairs, reports, risk, staging
+from paymart.operators import accounts, approx, facts, growth, marts, pricing, quality, repairs, reports, restatement, risk, staging
 from paymart.operators.dimensions import dim_smb as build_dim_smb
 from paymart.plans import warehouse as wh
 from paymart.sources import delivery, sinks
@@ -362,6 +362,31 @@ def overcharged_invoices(spark: SparkSession, location: str) -> DataFrame:
     return risk.overcharged_invoices(raw.invoices, staging.stg_payment_events(raw.events))
 
 
+def account_statement(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    pairs = written_once(facts.card_invoice_pairs(staging.stg_payment_events(raw.events)), "card_invoice_pairs")
+    invoices = facts.fct_invoices(raw.invoices, raw.events, raw.reconciliations.filter("false"), pairs=pairs)
+    return accounts.account_statement(invoices, pairs)
+
+
+def card_track_record(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return accounts.card_track_record(_lifecycle(raw), raw.invoices)
+
+
+def restatement_report(spark: SparkSession, location: str) -> DataFrame:
+    """The card and channel marts built from the events as they came and as repaired, compared figure by figure."""
+    raw = _raw(spark, location)
+    dim = _dim(raw)
+
+    def build(tables: RawTables) -> dict[str, DataFrame]:
+        cards, invoices = _both_facts(tables)
+        return {"mart_virtual_card_lifecycle": marts.mart_virtual_card_lifecycle(cards, dim),
+                "mart_channel_unit_economics": marts.mart_channel_unit_economics(dim, invoices)}
+
+    return restatement.restatement_report(build(raw), build(raw.replace(events=repairs.repair_planted_defects(raw.events))))
+
+
 def approx_capture_hours_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_capture_hours_quantiles(_cards(_raw(spark, location)))
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution re-plans joins at run time, splits skewed join partitions (a very
+# Streaming state (one entry for each card, invoice or event ID ever seen) is kept on disk by
+# RocksDB, so that it may outgrow an executor's memory.  Adaptive execution re-plans joins at run time, splits skewed join partitions (a very
 # large account or a null key) and coalesces small shuffle partitions.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -8,13 +8,17 @@ dropped by a streaming de-duplication on event_id before anything is counted or
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart.operators import facts
+from paymart.operators.marts import AS_OF, SLA_HOURS
 from paymart.operators.quality import START_TYPES, fee_pct, oversized_fee
 from paymart.sources.ingest import EVENT_SCHEMA, ingest_raw_batch, read_or_empty
+from paymart.sources.schemas import RAW_SCHEMAS
 from paymart.streaming.source import latest_rows, run_update_stream
 
 
@@ -128,6 +132,42 @@ def read_orphan_cards(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- overdue reconciliations
+
+def _invoice_settlement(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("invoice_id").agg(
+        F.min("captured_at").alias("captured_at"), F.sum("amount").alias("amount"),
+        F.min("reconciled_at").alias("reconciled_at"), F.bool_or("undated").alias("undated"))
+
+
+def _captures_and_records(events: DataFrame, reconciliations: DataFrame) -> DataFrame:
+    """Captures and reconciliation records as rows of one shape.  Only captures are summed, so only
+    their IDs must be remembered; a record that comes twice changes nothing."""
+    captures = events.filter((F.lower("event_type") == "captured") & F.col("invoice_id").isNotNull()).dropDuplicates(["event_id"])
+    return captures.select("invoice_id", F.col("event_ts").alias("captured_at"), "amount").unionByName(
+        reconciliations.filter(F.col("invoice_id").isNotNull()).select("invoice_id", "reconciled_at", F.col("reconciled_at").isNull().alias("undated")),
+        allowMissingColumns=True)
+
+
+def stream_overdue_reconciliations(events: DataFrame, reconciliations: DataFrame, table: str, checkpoint: str,
+                                   available_now: bool = True) -> StreamingQuery:
+    """Keep each invoice's first capture and first reconciliation from both streams, and publish
+    changed invoices.  Either stream may run ahead of the other."""
+    return run_update_stream(_invoice_settlement(_captures_and_records(events, reconciliations)), table, checkpoint, available_now)
+
+
+def read_overdue_reconciliations(spark: SparkSession, table: str, sla_hours: int = SLA_HOURS,
+                                 as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Captured invoices whose time to reconcile ran out before `as_of` without a record in time.
+    A record without a date counts as in time."""
+    empty = [spark.createDataFrame([], RAW_SCHEMAS[name]) for name in ("raw_payment_events", "raw_reconciliations")]
+    invoices = latest_rows(spark, table, ["invoice_id"], _invoice_settlement(_captures_and_records(*empty)).schema)
+    due = F.col("captured_at") + F.make_dt_interval(hours=F.lit(sla_hours))
+    in_time = F.coalesce(F.col("undated"), F.lit(False)) | F.coalesce(F.col("reconciled_at") <= F.col("due_at"), F.lit(False))
+    return invoices.withColumn("due_at", due).filter((F.col("due_at") < F.lit(str(as_of)).cast("timestamp_ntz")) & ~in_time).select(
+        "invoice_id", "captured_at", F.coalesce("amount", F.lit(0)).cast("decimal(22,2)").alias("captured_amount"), "due_at", "reconciled_at")
+
+
 def _staged_schema_aggregate(spark: SparkSession, keys, aggs):
     empty = spark.createDataFrame([], EVENT_SCHEMA)
     return empty.groupBy(*keys).agg(*aggs).schema

@@ -20,12 +20,14 @@ from pyspark.sql.utils import AnalysisException
 from paymart.sources.schemas import RAW_SCHEMAS
 from paymart.sources.sinks import committed_version, read_version, store_model
 
-EVENT_SCHEMA = RAW_SCHEMAS["raw_payment_events"]
-
-
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw payment events arriving as Parquet files under `path`, under the fixed schema."""
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    return raw_stream(spark, "raw_payment_events", path, max_files_per_trigger)
+
+
+def raw_stream(spark: SparkSession, table: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of any raw table arriving as Parquet files under `path`, under its fixed schema."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -14,7 +14,7 @@ from paymart.operators.staging import stg_payment_events
 from paymart.sources.ingest import ingest_raw_batch
 from paymart.sources.schemas import RAW_SCHEMAS
 from paymart.streaming import jobs
-from paymart.streaming.source import event_stream
+from paymart.streaming.source import event_stream, raw_stream
 from tests.oracle_compare import rows_of
 
 
@@ -114,3 +114,29 @@ def test_compacted_log_reads_the_same(spark, fresh_dir, batches, whole):
         if i in (1, 2):
             assert compact_change_log(spark, table, ["virtual_card_id"]) > 0
     assert rows_of(jobs.read_card_lifecycle(spark, table)) == rows_of(facts.fct_payment_lifecycle(whole))
+
+
+def test_overdue_reconciliations_stream(spark, fresh_dir):
+    """Made-up captures and records; an invoice leaves the list when a record in time comes late."""
+    at = lambda day, hour=0: dt.datetime(2025, 4, day, hour)
+    capture = lambda n, inv, when, amount, kind="captured": (f"e{n}", inv, None, None, kind, when, amount, None, None, None)
+    record = lambda n, inv, when: (f"r{n}", inv, None, when, "matched", None)
+    never, late = capture(1, "never", at(1), D(5)), capture(2, "late", at(2), D(7))
+    events = [[never, late, capture(3, "undated", at(1), D(1)), capture(4, None, at(1), D(1))],
+              [never, capture(5, "late", at(1), None, "Captured"), capture(6, "in time", at(1), D(1)), capture(7, "never", at(3), D(6)),
+               capture(8, "recent", at(26), D(1)), capture(9, "issued", at(1), D(1), "vc_issued")]]
+    records = [[record(1, "late", at(5, 1)), record(2, "in time", at(9)), record(3, None, at(1))],
+               [record(1, "late", at(5, 1)), record(4, "in time", at(5)), record(5, "undated", None), record(6, "no capture", at(1))]]
+    tables = {"raw_payment_events": events, "raw_reconciliations": records}
+    listed = []
+    for n in range(2):
+        streams = []
+        for name, batches in tables.items():
+            source = os.path.join(fresh_dir, name)
+            spark.createDataFrame(batches[n], RAW_SCHEMAS[name]).repartition(2).write.mode("append").parquet(source)
+            streams.append(raw_stream(spark, name, source, 1))
+        jobs.stream_overdue_reconciliations(*streams, os.path.join(fresh_dir, "table"), os.path.join(fresh_dir, "checkpoint")).awaitTermination()
+        found = jobs.read_overdue_reconciliations(spark, os.path.join(fresh_dir, "table"), as_of="2025-04-30")
+        listed.append({r[0]: tuple(r)[1:] for r in found.collect()})
+    assert set(listed[0]) == {"never", "undated"}
+    assert listed[1] == {"never": (at(1), D(11), at(5), None), "late": (at(1), D(7), at(5), at(5, 1))}
