@@ -1,8 +1,8 @@
 """Where jobs keep what they write: the cluster's shared checkpoint folder.
 
 A session names its shared folder in `spark.checkpoint.dir`.  Jobs read that setting and
-write under it; when it is unset they fall back to a folder beneath the session's
-warehouse directory, which is also shared storage on a cluster.
+write under it.  On a cluster it must be set; a local session without it uses a folder
+beneath its warehouse directory.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = _join(warehouse, "_paymart_checkpoints")
     sc.setCheckpointDir(configured)

@@ -4,6 +4,10 @@ Each job is a Structured Streaming query with a checkpoint of its own, so it res
 it stopped; running it to the end of its input gives the same table as the batch job over
 the whole input, whatever the batch boundaries or arrival order.  Repeated deliveries are
 dropped by a streaming de-duplication on event_id before anything is counted or summed.
+
+That de-duplication remembers every event ID.  Where `stream_ingest_payment_events` lands the
+events, let the other jobs read its store with `unique=True`: the store holds each event
+once, so they keep no IDs of their own.
 """
 
 from __future__ import annotations
@@ -22,8 +26,12 @@ from paymart.sources.schemas import RAW_SCHEMAS
 from paymart.streaming.source import latest_rows, run_update_stream
 
 
-def _staged(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["event_id"]).withColumn("event_type", F.lower("event_type"))
+def _once(stream: DataFrame, unique: bool) -> DataFrame:
+    return stream if unique else stream.dropDuplicates(["event_id"])
+
+
+def _staged(stream: DataFrame, unique: bool) -> DataFrame:
+    return _once(stream, unique).withColumn("event_type", F.lower("event_type"))
 
 
 # ---------------------------------------------------------------- landing events
@@ -75,9 +83,9 @@ def read_fee_alerts(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- card fact
 
 def stream_card_lifecycle(stream: DataFrame, table: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, unique: bool = False) -> StreamingQuery:
     """Keep per-card milestone aggregates in the state store and publish changed cards."""
-    aggregated = _staged(stream).groupBy("virtual_card_id").agg(*facts.card_aggregates())
+    aggregated = _staged(stream, unique).groupBy("virtual_card_id").agg(*facts.card_aggregates())
     return run_update_stream(aggregated, table, checkpoint, available_now)
 
 
@@ -92,10 +100,10 @@ def read_card_lifecycle(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- invoice rollup
 
 def stream_invoice_event_rollup(stream: DataFrame, table: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, unique: bool = False) -> StreamingQuery:
     """Keep per-(invoice, card) partials in the state store and publish changed pairs;
     an invoice's rollup combines its pairs, so distinct cards are counted exactly."""
-    aggregated = facts.card_invoice_pairs(_staged(stream))
+    aggregated = facts.card_invoice_pairs(_staged(stream, unique))
     return run_update_stream(aggregated, table, checkpoint, available_now)
 
 
@@ -117,10 +125,10 @@ def _orphan_aggregates():
 
 
 def stream_orphan_cards(stream: DataFrame, table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, unique: bool = False) -> StreamingQuery:
     """Keep per-card start flags (raw, case-sensitive types) and publish changed cards; a
     card leaves the orphan set when its start event arrives."""
-    aggregated = stream.dropDuplicates(["event_id"]).groupBy("virtual_card_id").agg(*_orphan_aggregates())
+    aggregated = _once(stream, unique).groupBy("virtual_card_id").agg(*_orphan_aggregates())
     return run_update_stream(aggregated, table, checkpoint, available_now)
 
 
@@ -140,20 +148,20 @@ def _invoice_settlement(rows: DataFrame) -> DataFrame:
         F.min("reconciled_at").alias("reconciled_at"), F.bool_or("undated").alias("undated"))
 
 
-def _captures_and_records(events: DataFrame, reconciliations: DataFrame) -> DataFrame:
+def _captures_and_records(events: DataFrame, reconciliations: DataFrame, unique: bool = False) -> DataFrame:
     """Captures and reconciliation records as rows of one shape.  Only captures are summed, so only
     their IDs must be remembered; a record that comes twice changes nothing."""
-    captures = events.filter((F.lower("event_type") == "captured") & F.col("invoice_id").isNotNull()).dropDuplicates(["event_id"])
+    captures = _once(events.filter((F.lower("event_type") == "captured") & F.col("invoice_id").isNotNull()), unique)
     return captures.select("invoice_id", F.col("event_ts").alias("captured_at"), "amount").unionByName(
         reconciliations.filter(F.col("invoice_id").isNotNull()).select("invoice_id", "reconciled_at", F.col("reconciled_at").isNull().alias("undated")),
         allowMissingColumns=True)
 
 
 def stream_overdue_reconciliations(events: DataFrame, reconciliations: DataFrame, table: str, checkpoint: str,
-                                   available_now: bool = True) -> StreamingQuery:
+                                   available_now: bool = True, unique: bool = False) -> StreamingQuery:
     """Keep each invoice's first capture and first reconciliation from both streams, and publish
     changed invoices.  Either stream may run ahead of the other."""
-    return run_update_stream(_invoice_settlement(_captures_and_records(events, reconciliations)), table, checkpoint, available_now)
+    return run_update_stream(_invoice_settlement(_captures_and_records(events, reconciliations, unique)), table, checkpoint, available_now)
 
 
 def read_overdue_reconciliations(spark: SparkSession, table: str, sla_hours: int = SLA_HOURS,

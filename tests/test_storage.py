@@ -4,13 +4,16 @@ import datetime as dt
 import glob
 import os
 from decimal import Decimal as D
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from paymart.sources import sinks
 from paymart.sources.ingest import ingest_raw_batch
 from paymart.sources.raw import raw_scan
 from paymart.sources.schemas import RAW_SCHEMAS
+from paymart.sources.storage import shared_root
 
 
 def test_materialize_replaces_all_at_once(spark, fresh_dir, data_dir):
@@ -90,3 +93,12 @@ def test_ingest_quarantines_and_is_idempotent(spark, fresh_dir):
     assert "conflicts_with_stored" in {r.reason for r in spark.read.parquet(quarantine).collect()}
     empty = ingest_raw_batch(spark, later.limit(0), store, quarantine)
     assert empty.count() == 2
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    """Stand-ins for a cluster session with and without the setting."""
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = lambda conf: SimpleNamespace(sparkContext=context, conf=conf)
+    assert shared_root(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(session({"spark.sql.warehouse.dir": "/warehouse"}))

@@ -102,6 +102,18 @@ def test_ingest_stream(spark, fresh_dir, batches, whole):
     assert rows_of(jobs.read_ingested_events(spark, store)) == rows_of(expected)
 
 
+def test_facts_from_landed_events_remember_no_ids(spark, fresh_dir, batches, whole):
+    """Each job resumes after every landed group, repeated deliveries included."""
+    path = lambda name: os.path.join(fresh_dir, name)
+    for rows in (batches[0] + batches[1], batches[1] + batches[2] + batches[3]):
+        spark.createDataFrame(rows, RAW_SCHEMAS["raw_payment_events"]).write.mode("append").parquet(path("source"))
+        jobs.stream_ingest_payment_events(spark, event_stream(spark, path("source")), path("events"), path("quarantine"), path("landing")).awaitTermination()
+        query = jobs.stream_card_lifecycle(event_stream(spark, path("events")), path("cards"), path("checkpoint"), unique=True)
+        query.awaitTermination()
+        assert len(query.lastProgress["stateOperators"]) == 1  # the cards alone
+    assert rows_of(jobs.read_card_lifecycle(spark, path("cards"))) == rows_of(facts.fct_payment_lifecycle(whole))
+
+
 def test_compacted_log_reads_the_same(spark, fresh_dir, batches, whole):
     from paymart.streaming.source import compact_change_log
 
