@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Streaming state (one entry for each card, invoice or event ID ever seen) is kept on disk by
-# RocksDB, so that it may outgrow an executor's memory.  Adaptive execution re-plans joins at run time, splits skewed join partitions (a very
+# RocksDB, so that it may outgrow an executor's memory.  All stores of an executor share one
+# bounded cache, and a micro-batch saves only what it changed.
+STREAMING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "1000",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Adaptive execution re-plans joins at run time, splits skewed join partitions (a very
 # large account or a null key) and coalesces small shuffle partitions.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -17,7 +27,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **STREAMING_STATE,
 }
 
 

@@ -23,7 +23,7 @@ from paymart.operators.marts import AS_OF, SLA_HOURS
 from paymart.operators.quality import START_TYPES, fee_pct, oversized_fee
 from paymart.sources.ingest import EVENT_SCHEMA, ingest_raw_batch, read_or_empty
 from paymart.sources.schemas import RAW_SCHEMAS
-from paymart.streaming.source import latest_rows, run_update_stream
+from paymart.streaming.source import latest_rows, run_update_stream, start_stream
 
 
 def _once(stream: DataFrame, unique: bool) -> DataFrame:
@@ -46,9 +46,7 @@ def stream_ingest_payment_events(spark: SparkSession, stream: DataFrame, store:
         ingest_raw_batch(spark, batch, store, quarantine)
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(spark, writer, available_now)
 
 
 def read_ingested_events(spark: SparkSession, store: str) -> DataFrame:
@@ -71,9 +69,7 @@ def stream_fee_anomalies(stream: DataFrame, sink: str, checkpoint: str,
         alerts.writeStream.format("parquet").outputMode("append")
         .option("path", sink).option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(stream.sparkSession, writer, available_now)
 
 
 def read_fee_alerts(spark: SparkSession, sink: str) -> DataFrame:

@@ -14,9 +14,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from paymart.session import STREAMING_STATE
 from paymart.sources.schemas import RAW_SCHEMAS
 from paymart.sources.sinks import committed_version, read_version, store_model
 
@@ -46,6 +47,23 @@ def publish_changes(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def start_stream(spark: SparkSession, writer: DataStreamWriter, available_now: bool = True) -> StreamingQuery:
+    """Start a query whose state is kept on disk, also in a session that was not set up for it.
+
+    A query takes over the session's settings as it starts; those that the session sets
+    itself count, and the others are unset again afterwards."""
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    added = [key for key in STREAMING_STATE if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, STREAMING_STATE[key])
+    try:
+        return writer.start()
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def run_update_stream(aggregated: DataFrame, table: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start an update-mode query that publishes changed aggregates into `table`."""
@@ -54,9 +72,7 @@ def run_update_stream(aggregated: DataFrame, table: str, checkpoint: str,
         .foreachBatch(publish_changes(table))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(aggregated.sparkSession, writer, available_now)
 
 
 def snapshot_path(table: str) -> str:

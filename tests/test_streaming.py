@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paymart.operators import facts, quality
 from paymart.operators.staging import stg_payment_events
+from paymart.session import STREAMING_STATE
 from paymart.sources.ingest import ingest_raw_batch
 from paymart.sources.schemas import RAW_SCHEMAS
 from paymart.streaming import jobs
@@ -114,6 +115,27 @@ def test_facts_from_landed_events_remember_no_ids(spark, fresh_dir, batches, who
     assert rows_of(jobs.read_card_lifecycle(spark, path("cards"))) == rows_of(facts.fct_payment_lifecycle(whole))
 
 
+def test_state_is_on_disk_in_any_session(spark, fresh_dir, batches, whole):
+    """Also where the session names no state store; its own settings stay as they were."""
+    plain = spark.newSession()
+    kept = {key: plain.conf.get(key, None) for key in STREAMING_STATE}
+    for key in STREAMING_STATE:
+        plain.conf.unset(key)
+    source, table, checkpoint = (os.path.join(fresh_dir, name) for name in ("source", "cards", "checkpoint"))
+    try:
+        before = {key: plain.conf.get(key, None) for key in STREAMING_STATE}
+        whole.write.parquet(source)
+        query = jobs.stream_card_lifecycle(event_stream(plain, source), table, checkpoint)
+        query.awaitTermination()
+        assert {key: plain.conf.get(key, None) for key in STREAMING_STATE} == before
+    finally:
+        for key, value in kept.items():
+            if value is not None:
+                plain.conf.set(key, value)
+    operators = query.lastProgress["stateOperators"]
+    assert operators and all(any(name.startswith("rocksdb") for name in state["customMetrics"]) for state in operators)
+
+
 def test_compacted_log_reads_the_same(spark, fresh_dir, batches, whole):
     from paymart.streaming.source import compact_change_log
 
