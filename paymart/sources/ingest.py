@@ -32,6 +32,21 @@ def read_or_empty(spark: SparkSession, location: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def with_key_hash(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn("__key", F.xxhash64(key))
+
+
+def shared_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Hashes (`__key`) of the keys that several batch rows have, or a batch row and a stored one.
+
+    Only hashes are shuffled.  Two keys with equal hashes both count as shared, so rows whose hash
+    is not listed surely stand alone, and only the others need a closer look."""
+    sides = [with_key_hash(rows, key).select("__key", F.lit(n).alias("__rows"), F.lit(held).alias("__held"))
+             for rows, n, held in ((batch, 1, 0), (stored, 0, 1))]
+    counts = sides[0].unionByName(sides[1]).groupBy("__key").agg(F.sum("__rows").alias("n"), F.max("__held").alias("held"))
+    return counts.filter((F.col("n") > 1) | ((F.col("n") > 0) & (F.col("held") > 0))).select("__key")
+
+
 def classify_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows (one per distinct content) with `reason`: null when accepted,
     'already_stored' for an identical copy of a stored row (dropped silently), or a
@@ -65,9 +80,21 @@ def ingest_raw_batch(spark: SparkSession, batch: DataFrame, store: str, quaranti
     """Load `batch` into the events table at `store`, quarantining rejected rows at
     `quarantine` (with a reason and a digest of the row); returns the stored table after
     the load.  Quarantine is written first, so a rerun after a failure between the two
-    writes classifies the batch the same way."""
+    writes classifies the batch the same way.
+
+    Complete rows that stand alone under their event_id go straight to the store; only the
+    others are compared, with each other and with the stored rows of their IDs."""
     stored = read_or_empty(spark, store, EVENT_SCHEMA)
-    classified = classify_batch(batch, stored).cache()
+    # Counted before use: its true size then decides how it is joined.
+    shared = shared_keys(batch.filter(F.col("event_id").isNotNull()), stored, "event_id").cache()
+    shared.count()
+    rows = with_key_hash(batch.select(*EVENT_COLUMNS), "event_id")
+    complete = F.col("event_id").isNotNull() & F.col("event_ts").isNotNull()
+    alone = rows.filter(complete).join(shared, "__key", "left_anti").select(*EVENT_COLUMNS)
+    doubtful = rows.join(shared.withColumn("__shared", F.lit(True)), "__key", "left").filter(
+        ~complete | F.col("__shared").isNotNull())
+    known = with_key_hash(stored, "event_id").join(shared, "__key", "left_semi").select(*EVENT_COLUMNS)
+    classified = classify_batch(doubtful, known).cache()
     try:
         rejected = classified.filter(
             F.col("reason").isNotNull() & (F.col("reason") != "already_stored")
@@ -76,9 +103,10 @@ def ingest_raw_batch(spark: SparkSession, batch: DataFrame, store: str, quaranti
         fresh = rejected.join(held.select("content_hash", "reason"), ["content_hash", "reason"], "left_anti")
         if not fresh.isEmpty():
             fresh.select(*QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine)
-        accepted = classified.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+        accepted = alone.unionByName(classified.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS))
         if not accepted.isEmpty():
             accepted.write.mode("append").parquet(store)
     finally:
         classified.unpersist()
+        shared.unpersist()
     return read_or_empty(spark, store, EVENT_SCHEMA)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paymart.sources import sinks
-from paymart.sources.ingest import ingest_raw_batch
+from paymart.sources.ingest import ingest_raw_batch, shared_keys, with_key_hash
 from paymart.sources.raw import raw_scan
 from paymart.sources.schemas import RAW_SCHEMAS
 from paymart.sources.storage import shared_root
@@ -102,3 +102,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(session({"spark.sql.warehouse.dir": "/warehouse"}))
+
+
+def test_only_shared_keys_need_a_closer_look(spark):
+    """Keys that a batch repeats or the store holds; not those that stand alone on either side."""
+    keys = lambda *values: spark.createDataFrame([(v,) for v in values], "event_id string")
+    found = shared_keys(keys("alone", "twice", "twice", "stored"), keys("stored", "old", "old"), "event_id")
+    expected = with_key_hash(keys("twice", "stored"), "event_id").select("__key")
+    assert sorted(found.collect()) == sorted(expected.collect())
