@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paymart.operators import facts
 from paymart.operators.staging import stg_invoices, stg_payment_events, stg_reconciliations
-from paymart.sources.ingest import read_or_empty
+from paymart.sources.ingest import read_or_empty, shared_keys, with_key_hash
 from paymart.sources.schemas import RAW_SCHEMAS
 from paymart.sources.sinks import materialize_model, read_model
 from paymart.sources.storage import child
@@ -31,9 +31,20 @@ def _add_new_rows(spark: SparkSession, batch: DataFrame, history: str, table: st
     schema = RAW_SCHEMAS[table]
     path = child(history, table)
     held = read_or_empty(spark, path, schema).select(key)
-    fresh = batch.select(*schema.fieldNames()).dropDuplicates([key]).join(held, key, "left_anti")
-    if not fresh.isEmpty():
-        fresh.write.mode("append").parquet(path)
+    batch = batch.select(*schema.fieldNames())
+    # Counted before use: its true size then decides how it is joined.
+    shared = shared_keys(batch, held, key).cache()
+    shared.count()
+    try:
+        rows = with_key_hash(batch, key)
+        alone = rows.join(shared, "__key", "left_anti").drop("__key")
+        known = with_key_hash(held, key).join(shared, "__key", "left_semi").select(key)
+        others = rows.join(shared, "__key", "left_semi").drop("__key").dropDuplicates([key]).join(known, key, "left_anti")
+        fresh = alone.unionByName(others)
+        if not fresh.isEmpty():
+            fresh.write.mode("append").parquet(path)
+    finally:
+        shared.unpersist()
 
 
 def history_tables(spark: SparkSession, history: str) -> dict[str, DataFrame]:
