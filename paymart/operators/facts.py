@@ -69,6 +69,16 @@ def card_invoice_pairs(events: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- invoice rollup
 
+def invoice_partials(events: DataFrame) -> DataFrame:
+    """One row per (virtual_card_id, invoice_id) of staged events with only what the invoice
+    rollup combines.  Everything but the fees of captures comes out the same when an event is
+    read twice."""
+    times = [F.min(_on(t, "event_ts")).alias(MILESTONE_COLUMNS[t])
+             for t in ("vc_issued", "captured", "expired", "reissued", "chargeback")]
+    return events.groupBy("virtual_card_id", "invoice_id").agg(
+        *times, F.sum(_on("captured", "interchange_fee")).alias("__fee_sum"))
+
+
 def combine_invoice_partials(pairs: DataFrame) -> DataFrame:
     """Invoice rollup from (card, invoice) pairs: a non-null card counts once."""
     return pairs.groupBy("invoice_id").agg(

@@ -5,7 +5,7 @@ it stopped; running it to the end of its input gives the same table as the batch
 the whole input, whatever the batch boundaries or arrival order.  Repeated deliveries are
 dropped by a streaming de-duplication on event_id before anything is counted or summed.
 
-That de-duplication remembers every event ID.  Where `stream_ingest_payment_events` lands the
+That de-duplication remembers the ID of every event that is counted or summed.  Where `stream_ingest_payment_events` lands the
 events, let the other jobs read its store with `unique=True`: the store holds each event
 once, so they keep no IDs of their own.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +34,15 @@ def _staged(stream: DataFrame, unique: bool) -> DataFrame:
     return _once(stream, unique).withColumn("event_type", F.lower("event_type"))
 
 
+def _once_where(stream: DataFrame, counted: Column, unique: bool) -> DataFrame:
+    """The stream with repeated deliveries dropped where `counted` holds.  For jobs in which the
+    other rows may come twice without any effect: their IDs need not be remembered."""
+    if unique:
+        return stream
+    counted = F.coalesce(counted, F.lit(False))
+    return stream.filter(counted).dropDuplicates(["event_id"]).unionByName(stream.filter(~counted))
+
+
 # ---------------------------------------------------------------- landing events
 
 def stream_ingest_payment_events(spark: SparkSession, stream: DataFrame, store: str,
@@ -98,14 +107,15 @@ def read_card_lifecycle(spark: SparkSession, table: str) -> DataFrame:
 def stream_invoice_event_rollup(stream: DataFrame, table: str, checkpoint: str,
                                 available_now: bool = True, unique: bool = False) -> StreamingQuery:
     """Keep per-(invoice, card) partials in the state store and publish changed pairs;
-    an invoice's rollup combines its pairs, so distinct cards are counted exactly."""
-    aggregated = facts.card_invoice_pairs(_staged(stream, unique))
-    return run_update_stream(aggregated, table, checkpoint, available_now)
+    an invoice's rollup combines its pairs, so distinct cards are counted exactly.  Only the fees
+    of captures are summed, so only the IDs of captures are remembered."""
+    events = _once_where(_staged(stream, unique=True), F.col("event_type") == "captured", unique)
+    return run_update_stream(facts.invoice_partials(events), table, checkpoint, available_now)
 
 
 def read_invoice_event_rollup(spark: SparkSession, table: str) -> DataFrame:
     keys = ["invoice_id", "virtual_card_id"]
-    empty = facts.card_invoice_pairs(spark.createDataFrame([], EVENT_SCHEMA)).schema
+    empty = facts.invoice_partials(spark.createDataFrame([], EVENT_SCHEMA)).schema
     return facts.combine_invoice_partials(latest_rows(spark, table, keys, empty))
 
 

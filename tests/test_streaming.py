@@ -115,6 +115,19 @@ def test_facts_from_landed_events_remember_no_ids(spark, fresh_dir, batches, who
     assert rows_of(jobs.read_card_lifecycle(spark, path("cards"))) == rows_of(facts.fct_payment_lifecycle(whole))
 
 
+@pytest.mark.parametrize("start, counted", [
+    (jobs.stream_invoice_event_rollup, "lower(event_type) = 'captured'"),
+])
+def test_only_ids_of_counted_events_are_remembered(spark, fresh_dir, whole, start, counted):
+    source, table, checkpoint = (os.path.join(fresh_dir, name) for name in ("source", "table", "checkpoint"))
+    whole.write.parquet(source)
+    query = start(event_stream(spark, source), table, checkpoint)
+    query.awaitTermination()
+    remembered = sum(state["numRowsUpdated"] for progress in query.recentProgress
+                     for state in progress["stateOperators"] if state["operatorName"] == "dedupe")
+    assert remembered == whole.filter(counted).select("event_id").distinct().count() > 0
+
+
 def test_state_is_on_disk_in_any_session(spark, fresh_dir, batches, whole):
     """Also where the session names no state store; its own settings stay as they were."""
     plain = spark.newSession()
