@@ -133,8 +133,10 @@ def _orphan_aggregates():
 def stream_orphan_cards(stream: DataFrame, table: str, checkpoint: str,
                         available_now: bool = True, unique: bool = False) -> StreamingQuery:
     """Keep per-card start flags (raw, case-sensitive types) and publish changed cards; a
-    card leaves the orphan set when its start event arrives."""
-    aggregated = _once(stream, unique).groupBy("virtual_card_id").agg(*_orphan_aggregates())
+    card leaves the orphan set when its start event arrives.  A card with a start event is no
+    orphan, however often that event came, so the IDs of start events are not remembered."""
+    events = _once_where(stream, ~F.coalesce(F.col("event_type").isin(*START_TYPES), F.lit(False)), unique)
+    aggregated = events.groupBy("virtual_card_id").agg(*_orphan_aggregates())
     return run_update_stream(aggregated, table, checkpoint, available_now)
 
 

@@ -117,6 +117,7 @@ def test_facts_from_landed_events_remember_no_ids(spark, fresh_dir, batches, who
 
 @pytest.mark.parametrize("start, counted", [
     (jobs.stream_invoice_event_rollup, "lower(event_type) = 'captured'"),
+    (jobs.stream_orphan_cards, "event_type NOT IN ('vc_issued', 'reissued')"),
 ])
 def test_only_ids_of_counted_events_are_remembered(spark, fresh_dir, whole, start, counted):
     source, table, checkpoint = (os.path.join(fresh_dir, name) for name in ("source", "table", "checkpoint"))
