@@ -1,8 +1,8 @@
 """Staging: row-for-row cleanup of the raw tables.
 
-Staging is lazy; Catalyst inlines it into whatever reads it, so column pruning and filters
-still reach the Parquet scan.  Only the event staging changes the row count: a repeated
-delivery of an event is an identical row and is kept once.
+Catalyst inlines staging into whatever reads it, so column pruning and filters still reach the
+Parquet scan.  Only the event staging changes the row count: a repeated delivery of an event
+is an identical row and is kept once.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.copies import distinct_rows
 from paymart.functions.exprs import days_between
 from paymart.sources.schemas import EVENT_COLUMNS
 
@@ -77,11 +78,9 @@ def stg_payment_events(raw_events: DataFrame) -> DataFrame:
     """One row per event_id with a lower-case event type.
 
     Rows that share an event_id are repeated deliveries of one event, identical in every
-    column, so dropping exact duplicates keeps one row per event.  That is a hash
-    aggregation on the row itself (partially applied before the shuffle, so a heavily
-    repeated event collapses on the map side); keeping "any row per event_id" instead
-    would need string-valued aggregation buffers, which Spark can only sort-aggregate."""
-    return raw_events.select(*EVENT_COLUMNS).distinct().select(
+    column, so dropping exact duplicates keeps one row per event.  The event IDs are read
+    first, to find those that occur more than once; only their rows are compared."""
+    return distinct_rows(raw_events.select(*EVENT_COLUMNS), "event_id").select(
         "event_id",
         "invoice_id",
         "smb_id",
