@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paymart.functions.copies import SHARED, mark_shared
 from paymart.sources.raw import RawTables
 from paymart.sources.schemas import MAX_LENGTHS, PRIMARY_KEYS, RAW_SCHEMAS, REQUIRED_COLUMNS
 from paymart.sources.sinks import commit, committed_version, new_version, version_path
+from paymart.sources.storage import written_once
 
 #: The reference that must name a loaded row of another table, and the order of loading.
 PARENTS: dict[str, tuple[str, str] | None] = {
@@ -44,18 +46,23 @@ def check_table(table: str, rows: DataFrame, parents: DataFrame | None = None) -
     `parents` holds the loaded keys of the table that this one refers to, once each.
     """
     key, columns = PRIMARY_KEYS[table], RAW_SCHEMAS[table].fieldNames()
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    marked = mark_shared(rows.select(*columns), key)
+    # Rows that stand alone under their key need no comparison, and so no shuffle.
+    alone = marked.filter(~F.col(SHARED)).select(*columns, F.lit(1).cast("long").alias("copies"), F.lit(None).cast("long").alias("versions"))
+    distinct = marked.filter(SHARED).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     shared = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
     # A shuffle of their own lets the join split a key that very many rows share.
     shared = shared.filter("versions > 1").repartition(key, "versions")
     broken = F.coalesce(_broken_rule(table), F.when(F.col("versions").isNotNull(), F.lit(f"{key} has differing rows")))
-    checked = distinct.join(shared, key, "left").withColumn("broken", broken)
+    checked = alone.unionByName(distinct.join(shared, key, "left")).withColumn("broken", broken)
     missing = F.lit(None).cast("string")
     if parents is not None:
         reference, parent = PARENTS[table]
-        known = parents.select(F.col(PRIMARY_KEYS[parent]).alias(reference), F.lit(True).alias("known"))
-        checked = checked.join(known, reference, "left")
-        missing = F.when(F.col(reference).isNotNull() & F.col("known").isNull(), F.lit(f"{reference} is not in {parent}"))
+        known = parents.select(F.col(PRIMARY_KEYS[parent]).alias(reference))
+        # Only the references are shuffled to find those that name nothing, not the rows.
+        unknown = written_once(rows.select(reference).distinct().join(known, reference, "left_anti"), "unknown_references")
+        checked = checked.join(unknown.filter(F.col(reference).isNotNull()).withColumn("unknown", F.lit(True)), reference, "left")
+        missing = F.when(F.col("unknown").isNotNull(), F.lit(f"{reference} is not in {parent}"))
     status = F.when(F.col("broken").isNotNull(), F.lit(INVALID)).when(missing.isNotNull(), F.lit(UNRESOLVED)).otherwise(F.lit(LOADED))
     return checked.select(*columns, "copies", F.coalesce("broken", missing).alias("reason"), status.alias("status"))
 

@@ -32,3 +32,10 @@ def test_staged_events_move_only_shared_rows(spark):
     staged = stg_payment_events(_events(spark))
     assert staged.count() == 4
     assert re.match(r"Union", _plan(staged))
+
+
+def test_delivery_moves_only_shared_rows(spark):
+    checked = check_table("raw_payment_events", _events(spark))
+    assert sorted((r.event_id, r.copies, r.status) for r in checked.collect()) == [
+        ("e1", 1, "loaded"), ("e2", 1, "loaded"), ("e3", 2, "loaded"), ("e4", 1, "loaded")]
+    assert re.match(r"Union", _plan(checked))
