@@ -16,6 +16,7 @@ from paymart.functions.exprs import rounded_ratio
 from paymart.functions.ranking import with_global_position
 from paymart.operators.quality import MAX_FEE_RATIO, START_TYPES, oversized_fee
 from paymart.sources.schemas import EVENT_COLUMNS
+from paymart.sources.storage import written_once
 
 FEE_FACTOR = 100
 ORPHAN_LEAD_MINUTES = 1
@@ -37,17 +38,24 @@ def repair_fee_scale(events: DataFrame, max_ratio: Decimal = MAX_FEE_RATIO,
 
 
 def orphan_first_events(events: DataFrame) -> DataFrame:
-    """Per orphan card with a non-null ID: its earliest event (ties by event ID)."""
-    first = F.min(F.struct("event_ts", "event_id", "invoice_id", "smb_id", "amount"))
-    return (
+    """Per orphan card with a non-null ID: its earliest event (ties by event ID).
+
+    The orphans are found first, from flags and counts alone; only their events are then
+    compared in full."""
+    orphans = written_once(
         events.filter(F.col("virtual_card_id").isNotNull())
         .groupBy("virtual_card_id")
         .agg(
             F.bool_or(F.coalesce(F.col("event_type").isin(*START_TYPES), F.lit(False))).alias("has_start"),
             F.count("event_type").alias("typed_rows"),
-            first.alias("first"),
         )
         .filter((F.col("typed_rows") > 0) & ~F.col("has_start"))
+        .select("virtual_card_id"), "orphan_cards")
+    first = F.min(F.struct("event_ts", "event_id", "invoice_id", "smb_id", "amount"))
+    return (
+        events.join(orphans, "virtual_card_id", "left_semi")
+        .groupBy("virtual_card_id")
+        .agg(first.alias("first"))
         .select("virtual_card_id", "first.*")
     )
 

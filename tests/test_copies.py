@@ -39,3 +39,9 @@ def test_delivery_moves_only_shared_rows(spark):
     assert sorted((r.event_id, r.copies, r.status) for r in checked.collect()) == [
         ("e1", 1, "loaded"), ("e2", 1, "loaded"), ("e3", 2, "loaded"), ("e4", 1, "loaded")]
     assert re.match(r"Union", _plan(checked))
+
+
+def test_only_events_of_orphan_cards_are_compared_in_full(spark):
+    first = repairs.orphan_first_events(_events(spark))
+    assert [(r.virtual_card_id, r.event_id) for r in first.collect()] == [("c2", "e3")]
+    assert "LeftSemi" in _plan(first)
