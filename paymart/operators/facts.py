@@ -280,6 +280,8 @@ def lifecycle_from_milestones(milestones: DataFrame) -> DataFrame:
 def fct_payment_lifecycle(raw_events: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Card fact: one row per virtual card with milestone times, amount, fee, reasons,
     durations in fractional hours, final status, first-time success and orphan flags."""
-    if pairs is None:
-        pairs = card_invoice_pairs(stg_payment_events(raw_events))
-    return lifecycle_from_milestones(finish_card_aggregates(merge_pairs_by_card(pairs)))
+    if pairs is None:  # without an invoice fact to share them with, pairs would be one shuffle more
+        cards = stg_payment_events(raw_events).groupBy("virtual_card_id").agg(*card_aggregates())
+    else:
+        cards = merge_pairs_by_card(pairs)
+    return lifecycle_from_milestones(finish_card_aggregates(cards))

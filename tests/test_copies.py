@@ -45,3 +45,7 @@ def test_only_events_of_orphan_cards_are_compared_in_full(spark):
     first = repairs.orphan_first_events(_events(spark))
     assert [(r.virtual_card_id, r.event_id) for r in first.collect()] == [("c2", "e3")]
     assert "LeftSemi" in _plan(first)
+
+
+def test_card_fact_alone_groups_once_by_card(spark):
+    assert not re.search(r"Aggregate \[virtual_card_id#\d+, invoice_id#\d+\]", _plan(facts.fct_payment_lifecycle(_events(spark))))
