@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from paymart.functions.joins import broadcast_if_few
 from paymart.sources.schemas import EVENT_COLUMNS, RAW_SCHEMAS
 
 EVENT_SCHEMA = RAW_SCHEMAS["raw_payment_events"]
@@ -76,6 +77,19 @@ def classify_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return marked.select(*EVENT_COLUMNS, reason.alias("reason"), F.col("__hash").alias("content_hash"))
 
 
+def split_batch(batch: DataFrame, stored: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Complete batch rows that stand alone, the other batch rows, and the stored rows to compare
+    those with.  Few shared keys are sent to the rows, so that neither the batch nor the store is
+    shuffled."""
+    marks = broadcast_if_few(shared.withColumn("__shared", F.lit(True)))
+    rows = with_key_hash(batch.select(*EVENT_COLUMNS), "event_id")
+    complete = F.col("event_id").isNotNull() & F.col("event_ts").isNotNull()
+    alone = rows.filter(complete).join(marks, "__key", "left_anti").select(*EVENT_COLUMNS)
+    doubtful = rows.join(marks, "__key", "left").filter(~complete | F.col("__shared").isNotNull())
+    known = with_key_hash(stored, "event_id").join(marks, "__key", "left_semi").select(*EVENT_COLUMNS)
+    return alone, doubtful, known
+
+
 def ingest_raw_batch(spark: SparkSession, batch: DataFrame, store: str, quarantine: str) -> DataFrame:
     """Load `batch` into the events table at `store`, quarantining rejected rows at
     `quarantine` (with a reason and a digest of the row); returns the stored table after
@@ -85,15 +99,8 @@ def ingest_raw_batch(spark: SparkSession, batch: DataFrame, store: str, quaranti
     Complete rows that stand alone under their event_id go straight to the store; only the
     others are compared, with each other and with the stored rows of their IDs."""
     stored = read_or_empty(spark, store, EVENT_SCHEMA)
-    # Counted before use: its true size then decides how it is joined.
     shared = shared_keys(batch.filter(F.col("event_id").isNotNull()), stored, "event_id").cache()
-    shared.count()
-    rows = with_key_hash(batch.select(*EVENT_COLUMNS), "event_id")
-    complete = F.col("event_id").isNotNull() & F.col("event_ts").isNotNull()
-    alone = rows.filter(complete).join(shared, "__key", "left_anti").select(*EVENT_COLUMNS)
-    doubtful = rows.join(shared.withColumn("__shared", F.lit(True)), "__key", "left").filter(
-        ~complete | F.col("__shared").isNotNull())
-    known = with_key_hash(stored, "event_id").join(shared, "__key", "left_semi").select(*EVENT_COLUMNS)
+    alone, doubtful, known = split_batch(batch, stored, shared)
     classified = classify_batch(doubtful, known).cache()
     try:
         rejected = classified.filter(
