@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.exprs import rounded_ratio
+from paymart.functions.joins import broadcast_if_few
 from paymart.functions.ranking import with_global_position
 from paymart.operators.quality import MAX_FEE_RATIO, START_TYPES, oversized_fee
+from paymart.sources.ingest import with_key_hash
 from paymart.sources.schemas import EVENT_COLUMNS
 from paymart.sources.storage import written_once
 
@@ -41,8 +43,8 @@ def orphan_first_events(events: DataFrame) -> DataFrame:
     """Per orphan card with a non-null ID: its earliest event (ties by event ID).
 
     The orphans are found first, from flags and counts alone; only their events are then
-    compared in full."""
-    orphans = written_once(
+    compared in full.  Hashes of their IDs pick those events before any row is shuffled."""
+    orphans = written_once(with_key_hash(
         events.filter(F.col("virtual_card_id").isNotNull())
         .groupBy("virtual_card_id")
         .agg(
@@ -50,10 +52,11 @@ def orphan_first_events(events: DataFrame) -> DataFrame:
             F.count("event_type").alias("typed_rows"),
         )
         .filter((F.col("typed_rows") > 0) & ~F.col("has_start"))
-        .select("virtual_card_id"), "orphan_cards")
+        .select("virtual_card_id"), "virtual_card_id"), "orphan_cards")
+    candidates = with_key_hash(events, "virtual_card_id").join(broadcast_if_few(orphans.select("__key")), "__key", "left_semi")
     first = F.min(F.struct("event_ts", "event_id", "invoice_id", "smb_id", "amount"))
     return (
-        events.join(orphans, "virtual_card_id", "left_semi")
+        candidates.join(orphans, "virtual_card_id", "left_semi")
         .groupBy("virtual_card_id")
         .agg(first.alias("first"))
         .select("virtual_card_id", "first.*")

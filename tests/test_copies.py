@@ -71,3 +71,9 @@ def test_loaded_batch_and_store_stay_where_they_are(spark, no_own_broadcasts):
     parts = split_batch(events, events.limit(1), shared_keys(events, events.limit(1), "event_id"))
     assert [_joins(part) for part in parts] == [["BroadcastHashJoin"]] * 3
     assert [sorted(r.event_id for r in part.collect()) for part in parts] == [["e2", "e4"], ["e1", "e3", "e3"], ["e1"]]
+
+
+def test_events_of_other_cards_stay_where_they_are(spark, no_own_broadcasts):
+    first = repairs.orphan_first_events(_events(spark))
+    assert _joins(first) == ["BroadcastHashJoin"]
+    assert [(r.virtual_card_id, r.event_id) for r in first.collect()] == [("c2", "e3")]
