@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.joins import broadcast_if_few
 from paymart.sources.ingest import shared_keys, with_key_hash
 from paymart.sources.storage import written_once
 
@@ -21,7 +22,7 @@ def mark_shared(rows: DataFrame, key: str) -> DataFrame:
     keys = rows.filter(F.col(key).isNotNull()).select(key)
     # Written before use: its true size then decides how it is joined.
     shared = written_once(shared_keys(keys, keys.limit(0), key), "shared_keys").withColumn(SHARED, F.lit(True))
-    marked = with_key_hash(rows, key).join(shared, "__key", "left")
+    marked = with_key_hash(rows, key).join(broadcast_if_few(shared), "__key", "left")
     return marked.select(*rows.columns, (F.col(key).isNull() | F.col(SHARED).isNotNull()).alias(SHARED))
 
 

@@ -66,6 +66,10 @@ def test_card_fact_alone_groups_once_by_card(spark):
     assert not re.search(r"Aggregate \[virtual_card_id#\d+, invoice_id#\d+\]", _plan(facts.fct_payment_lifecycle(_events(spark))))
 
 
+def test_staged_events_stay_where_they_are(spark, no_own_broadcasts):
+    assert set(_joins(stg_payment_events(_events(spark)))) == {"BroadcastHashJoin"}
+
+
 def test_loaded_batch_and_store_stay_where_they_are(spark, no_own_broadcasts):
     events = _events(spark)
     parts = split_batch(events, events.limit(1), shared_keys(events, events.limit(1), "event_id"))
