@@ -150,26 +150,31 @@ def read_orphan_cards(spark: SparkSession, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- overdue reconciliations
 
-def _invoice_settlement(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("invoice_id").agg(
-        F.min("captured_at").alias("captured_at"), F.sum("amount").alias("amount"),
-        F.min("reconciled_at").alias("reconciled_at"), F.bool_or("undated").alias("undated"))
+SETTLEMENT_KEYS = ("invoice_id", "event_id")
+
 
+def _settlements(events: DataFrame, reconciliations: DataFrame, unique: bool = False) -> DataFrame:
+    """One row per capture, and one per invoice for its reconciliation records (without an event).
 
-def _captures_and_records(events: DataFrame, reconciliations: DataFrame, unique: bool = False) -> DataFrame:
-    """Captures and reconciliation records as rows of one shape.  Only captures are summed, so only
-    their IDs must be remembered; a record that comes twice changes nothing."""
-    captures = _once(events.filter((F.lower("event_type") == "captured") & F.col("invoice_id").isNotNull()), unique)
-    return captures.select("invoice_id", F.col("event_ts").alias("captured_at"), "amount").unionByName(
+    Copies of a capture meet in its own row, where its amount counts once, so no event IDs are
+    remembered beside it; a record that comes twice changes nothing.  Captures that come only once
+    are summed with the invoice's records instead."""
+    captures = events.filter((F.lower("event_type") == "captured") & F.col("invoice_id").isNotNull())
+    event_id = F.lit(None).cast("string") if unique else F.col("event_id")
+    rows = captures.select("invoice_id", event_id.alias("event_id"), F.col("event_ts").alias("captured_at"), "amount").unionByName(
         reconciliations.filter(F.col("invoice_id").isNotNull()).select("invoice_id", "reconciled_at", F.col("reconciled_at").isNull().alias("undated")),
         allowMissingColumns=True)
+    amount = F.sum("amount") if unique else F.max("amount")
+    return rows.groupBy(*SETTLEMENT_KEYS).agg(
+        F.min("captured_at").alias("captured_at"), amount.cast("decimal(22,2)").alias("amount"),
+        F.min("reconciled_at").alias("reconciled_at"), F.bool_or("undated").alias("undated"))
 
 
 def stream_overdue_reconciliations(events: DataFrame, reconciliations: DataFrame, table: str, checkpoint: str,
                                    available_now: bool = True, unique: bool = False) -> StreamingQuery:
-    """Keep each invoice's first capture and first reconciliation from both streams, and publish
-    changed invoices.  Either stream may run ahead of the other."""
-    return run_update_stream(_invoice_settlement(_captures_and_records(events, reconciliations, unique)), table, checkpoint, available_now)
+    """Keep each capture and each invoice's first reconciliation from both streams, and publish
+    those that changed.  Either stream may run ahead of the other."""
+    return run_update_stream(_settlements(events, reconciliations, unique), table, checkpoint, available_now)
 
 
 def read_overdue_reconciliations(spark: SparkSession, table: str, sla_hours: int = SLA_HOURS,
@@ -177,7 +182,9 @@ def read_overdue_reconciliations(spark: SparkSession, table: str, sla_hours: int
     """Captured invoices whose time to reconcile ran out before `as_of` without a record in time.
     A record without a date counts as in time."""
     empty = [spark.createDataFrame([], RAW_SCHEMAS[name]) for name in ("raw_payment_events", "raw_reconciliations")]
-    invoices = latest_rows(spark, table, ["invoice_id"], _invoice_settlement(_captures_and_records(*empty)).schema)
+    invoices = latest_rows(spark, table, SETTLEMENT_KEYS, _settlements(*empty).schema).groupBy("invoice_id").agg(
+        F.min("captured_at").alias("captured_at"), F.sum("amount").alias("amount"),
+        F.min("reconciled_at").alias("reconciled_at"), F.bool_or("undated").alias("undated"))
     due = F.col("captured_at") + F.make_dt_interval(hours=F.lit(sla_hours))
     in_time = F.coalesce(F.col("undated"), F.lit(False)) | F.coalesce(F.col("reconciled_at") <= F.col("due_at"), F.lit(False))
     return invoices.withColumn("due_at", due).filter((F.col("due_at") < F.lit(str(as_of)).cast("timestamp_ntz")) & ~in_time).select(

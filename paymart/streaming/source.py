@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -100,6 +101,9 @@ def _log_and_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    if not any(isinstance(rows.schema[c].dataType, T.StringType) for c in values):
+        # Values of fixed width, each on its own, are aggregated without sorting the rows.
+        return rows.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values], F.max("batch_id").alias("batch_id"))
     newest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("__row")
     return rows.groupBy(*keys).agg(newest).select(*keys, "__row.*")
 

@@ -188,3 +188,18 @@ def test_overdue_reconciliations_stream(spark, fresh_dir):
         listed.append({r[0]: tuple(r)[1:] for r in found.collect()})
     assert set(listed[0]) == {"never", "undated"}
     assert listed[1] == {"never": (at(1), D(11), at(5), None), "late": (at(1), D(7), at(5), at(5, 1))}
+
+
+def test_overdue_stream_keeps_no_second_state(spark, fresh_dir, whole):
+    """A capture that comes twice counts once without a list of event IDs beside the captures."""
+    source, records, table = (os.path.join(fresh_dir, name) for name in ("events", "records", "table"))
+    whole.write.parquet(source)
+    spark.createDataFrame([], RAW_SCHEMAS["raw_reconciliations"]).write.parquet(records)
+    streams = event_stream(spark, source, 1), raw_stream(spark, "raw_reconciliations", records)
+    query = jobs.stream_overdue_reconciliations(*streams, table, os.path.join(fresh_dir, "checkpoint"))
+    query.awaitTermination()
+    assert len(query.lastProgress["stateOperators"]) == 1
+    captures = whole.dropDuplicates(["event_id"]).filter("lower(event_type) = 'captured' AND invoice_id IS NOT NULL")
+    expected = {r[0]: r[1] for r in captures.groupBy("invoice_id").agg(F.sum("amount")).collect()}
+    found = jobs.read_overdue_reconciliations(spark, table).select("invoice_id", "captured_amount").collect()
+    assert {r[0]: r[1] for r in found} == expected
