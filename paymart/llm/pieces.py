@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 
 from paymart.llm.text import blocks
 
-#: What a worker remembers of words and of neighbouring pieces; it starts afresh beyond this.
-KEPT_BYTES = 48 << 20
-KEPT_PAIRS = 200_000
+#: What a worker remembers of words, half of it words that the latest texts hold, and of
+#: neighbouring pieces, where it starts afresh beyond this.
+KEPT_BYTES = 96 << 20
+KEPT_PAIRS = 500_000
 #: What Python needs for a remembered word besides its text and ids.
 ENTRY_BYTES = 200
 MARK = "▁"
@@ -43,12 +44,14 @@ class _Model:
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
         self.inside = Automaton()
         for piece in self.ids:
-            self.inside.add_word(piece, piece)
+            self.inside.add_word(piece, (piece, len(piece)))
         self.inside.make_automaton()
         self.unknown = model.unk_id()
         value = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()}
         self.values = [value.get(i, b"") for i in ids]
+        self.packed = {p: struct.pack("<i", i) for p, i in self.ids.items()}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
         self.apart: dict[tuple[str, str], bool] = {}
         self.edges: dict[str, tuple[list[str], list[str]] | None] = {}
@@ -100,9 +103,15 @@ class _Model:
             else:
                 return True
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words, in sorted order."""
-        last, previous, apart = [""], "", self.apart  # the last piece of each prefix of the word before
+    def unlisted(self, character: str) -> bytes:
+        """The ids of a character that is no piece: those of its bytes, if the model has them."""
+        found = [self.bytes.get(b, self.unknown) for b in character.encode()] if self.bytes else [self.unknown]
+        return struct.pack(f"<{len(found)}i", *found)
+
+    def learn(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words in sorted order."""
+        last, previous = [""], ""  # the last piece of each prefix of the word before
+        apart, edges, packed = self.apart, self.edges, self.packed
         for word in words:
             done = 0
             for a, b in zip(word, previous):
@@ -110,44 +119,45 @@ class _Model:
                     break
                 done += 1
             del last[done + 1:]
-            for at, piece in self.inside.iter(word):  # by end, the longest first
+            for at, (piece, size) in self.inside.iter(word):  # by end, the longest first
                 if at < done:
                     continue
-                last += map(self.single, word[done:at])
-                done = at
-                if len(piece) > at:
-                    fits = self.ends(piece)
+                if at > done:
+                    last += map(self.single, word[done:at])
+                    done = at
+                if size > at:
+                    fits = edges[piece] if piece in edges else self.ends(piece)
                 else:
-                    pair = last[at + 1 - len(piece)], piece
+                    pair = last[at + 1 - size], piece
                     fits = apart.get(pair)
                     if fits is None:
                         fits = apart[pair] = bool(self.ends(piece)) and self.follows(*pair)
                 if fits:
                     last.append(piece)
                     done += 1
-            last += map(self.single, word[done:])
+            if done < len(word):
+                last += map(self.single, word[done:])
             previous, pieces, end = word, [], len(word)
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
-            found: list[int] = []
-            for piece in reversed(pieces):
-                if piece in self.ids:
-                    found.append(self.ids[piece])
-                else:
-                    found += [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
-            self.words[word] = struct.pack(f"<{len(found)}i", *found)
-            self.size += len(word) + 4 * len(found) + ENTRY_BYTES
+                piece = last[end]
+                pieces.append(packed[piece] if piece in packed else self.unlisted(piece))
+                end -= len(piece)
+            pieces.reverse()
+            yield b"".join(pieces)
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """The ids of each text."""
-        if self.size > KEPT_BYTES:
-            self.words.clear()
-            self.size = 0
+        if self.size > KEPT_BYTES // 2:
+            self.older, self.words, self.size = self.words, {}, 0
         if len(self.apart) > KEPT_PAIRS:
             self.apart.clear()
         marked = [_marked(t) if t else [] for t in texts]
-        self.learn(sorted({w for words in marked for w in words if w not in self.words}))
+        new = {w for words in marked for w in words if w not in self.words}
+        found = {w: self.older[w] for w in new if w in self.older}
+        unknown = sorted(new - found.keys())
+        found.update(zip(unknown, self.learn(unknown)))
+        self.words.update(found)
+        self.size += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
         ids = [b"".join(map(self.words.__getitem__, words)) for words in marked]
         offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))

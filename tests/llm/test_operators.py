@@ -172,6 +172,17 @@ def test_pieces_equal_the_library_and_decode_back(spark, docs, texts):
     assert {r.doc_id: r.text for r in pieces.decode(encoded, path).collect()} == {d: t or "" for d, t in texts.items()}
 
 
+def test_words_in_steady_use_are_encoded_once(monkeypatch):
+    """Also when other words have filled the worker's memory many times over."""
+    model = pieces._Model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    monkeypatch.setattr(pieces, "KEPT_BYTES", 20_000)
+    learnt, learn = [], model.learn
+    monkeypatch.setattr(model, "learn", lambda words: learnt.extend(words) or learn(words))
+    for n in range(100):
+        model.encode(["steady " + " ".join(f"w{n}x{i}" for i in range(20))])
+    assert learnt.count(pieces.MARK + "steady") == 1 and len(model.words) + len(model.older) < 200
+
+
 def test_licences(spark):
     lines = ["x\nReleased under the MIT License.", "licensed under the Apache License, Version 2.0", "My driving licence expired", None, "", "plain"]
     found = licences.scan(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
