@@ -3,7 +3,8 @@
 Each job is a Structured Streaming query with a checkpoint of its own, so it resumes where
 it stopped; running it to the end of its input gives the same table as the batch job over
 the whole input, whatever the batch boundaries or arrival order.  Repeated deliveries are
-dropped by a streaming de-duplication on event_id before anything is counted or summed.
+dropped by a streaming de-duplication on event_id before anything is counted or summed, or,
+for overdue reconciliations, meet in the row of their capture.
 
 That de-duplication remembers the ID of every event that is counted or summed.  Where `stream_ingest_payment_events` lands the
 events, let the other jobs read its store with `unique=True`: the store holds each event
